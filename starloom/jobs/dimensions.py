@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.common import current_silver_batch, fresh_warehouse, whole_silver
+from starloom.jobs.common import (
+    DIM_SQL_SPECS, INITIAL_STAR_SQL, SILVER_BATCH_SQL, STORED_DIMS, current_silver_batch, dims_sql,
+    fresh_warehouse, whole_silver,
+)
 from starloom.operators.keys import next_key_frame
 from starloom.plans.dimensions import (
     empty_dimension, incoming_members, key_findings, members_union, name_changes, upsert_dimension,
@@ -81,6 +84,49 @@ def initial_dims(spark: SparkSession, folder: str) -> DataFrame:
     return members_union(build_initial_dims(spark, whole_silver(spark, folder), wh))
 
 
+# Reference SQL (DuckDB) for the jobs above.
+def _build_dim_sql(name: str) -> str:
+    key, attr, sk = next((k, a, s) for n, k, a, s, _t in DIM_SQL_SPECS if n == name)
+    cols = ", ".join(c for c in (key, attr, sk) if c)
+    return f"WITH {SILVER_BATCH_SQL},\n{dims_sql('silver', STORED_DIMS)}\nSELECT {cols} FROM d_{name}"
+
+
+BUILD_DIM_BRANCH_SQL = _build_dim_sql("branch")
+BUILD_DIM_DEALER_SQL = _build_dim_sql("dealer")
+BUILD_DIM_MODEL_SQL = _build_dim_sql("model")
+BUILD_DIM_DATE_SQL = _build_dim_sql("date")
+
+DIM_ATTRIBUTE_CHANGES_SQL = f"""WITH {SILVER_BATCH_SQL},
+{dims_sql('silver', STORED_DIMS)}
+SELECT 'branch' AS dimension, d.Branch_ID AS natural_key, d.dim_branch_key AS surrogate_key,
+       d.BranchName AS old_name, i.BranchName AS new_name
+FROM dim_branch d JOIN inc_branch i ON d.Branch_ID = i.Branch_ID
+WHERE d.BranchName IS DISTINCT FROM i.BranchName
+UNION ALL
+SELECT 'dealer', d.Dealer_ID, d.dim_dealer_key, d.DealerName, i.DealerName
+FROM dim_dealer d JOIN inc_dealer i ON d.Dealer_ID = i.Dealer_ID
+WHERE d.DealerName IS DISTINCT FROM i.DealerName"""
+
+NEXT_SURROGATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS dimension, CAST(coalesce(max({s}), 0) + 1 AS BIGINT) AS next_key FROM {t}"
+    for n, _k, _a, s, t in DIM_SQL_SPECS)
+
+CHECK_DIM_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS dimension, 'null_natural_key' AS problem, CAST(NULL AS VARCHAR) AS value, count(*) AS rows
+FROM {t} WHERE {k} IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT '{n}', 'duplicate_natural_key', CAST({k} AS VARCHAR), count(*) FROM {t}
+WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1
+UNION ALL
+SELECT '{n}', 'duplicate_surrogate_key', CAST({s} AS VARCHAR), count(*) FROM {t}
+WHERE {s} IS NOT NULL GROUP BY {s} HAVING count(*) > 1"""
+    for n, k, _a, s, t in DIM_SQL_SPECS)
+
+INITIAL_DIMS_SQL = f"WITH {INITIAL_STAR_SQL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS dimension, {k} AS natural_key, {a or 'CAST(NULL AS VARCHAR)'} AS attribute, "
+    f"{s} AS surrogate_key FROM d_{n}"
+    for n, k, a, s, _t in DIM_SQL_SPECS)
+
 __all__ = [
     "build_dim_branch", "build_dim_dealer", "build_dim_model", "build_dim_date", "dim_attribute_changes",
     "next_surrogate_keys", "check_dim_keys", "initial_dims", "build_initial_dims",

@@ -7,7 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.common import SOURCE_NAME, bounds, current_batch, current_silver_batch, fresh_warehouse, whole_silver
+from starloom.jobs.common import (
+    BATCH_SQL, BOUNDS_SQL, SALES_COLS_SQL, SILVER_BATCH_SQL, SOURCE_NAME, WHOLE_SILVER_SQL, current_batch,
+    current_silver_batch, fresh_warehouse, silver_sql, whole_silver,
+)
 from starloom.operators.cursor import max_cursor
 from starloom.operators.dedup import repeated_rows
 from starloom.plans import marks
@@ -178,3 +181,58 @@ def dedup_table(wh, layer: str, table: str) -> DataFrame:
     The old version stays readable until the new one is complete.
     """
     return wh.replace(layer, table, wh.read(layer, table).distinct())
+
+
+# Reference SQL (DuckDB) for the jobs above.
+READ_LOAD_MARK_SQL = "SELECT max(last_load) AS last_load FROM load_marks WHERE source_name = 'car_sales'"
+
+SOURCE_MAX_CURSOR_SQL = "SELECT max(Date_ID) AS max_date FROM car_sales"
+
+EXTRACT_INCREMENTAL_SQL = f"WITH {BATCH_SQL} SELECT * FROM batch"
+
+MISSED_ROWS_SQL = f"""WITH {BOUNDS_SQL},
+t AS (SELECT min(recorded_at) AS t FROM load_marks, bounds
+      WHERE source_name = 'car_sales' AND last_load = bounds.lo)
+SELECT {SALES_COLS_SQL}, loaded_at,
+       CASE WHEN Date_ID IS NULL THEN 'null_cursor' ELSE 'late' END AS reason
+FROM car_sales, bounds, t
+WHERE Date_ID IS NULL OR (Date_ID <= bounds.lo AND loaded_at > t.t)"""
+
+SILVER_BATCH_ROWS_SQL = f"WITH {SILVER_BATCH_SQL} SELECT * FROM silver"
+
+INITIAL_SILVER_SQL = f"WITH {WHOLE_SILVER_SQL} SELECT * FROM silver"
+
+BACKFILL_LATE_ROWS_SQL = f"""WITH late AS ({MISSED_ROWS_SQL})
+{silver_sql("(SELECT * FROM late WHERE reason = 'late')")}"""
+
+CAST_UNITS_TO_TEXT_SQL = f"""WITH {WHOLE_SILVER_SQL}
+SELECT Branch_ID, Dealer_ID, Model_ID, Revenue, CAST(Units_Sold AS VARCHAR) AS Units_Sold, Date_ID, Day, Month,
+       Year, BranchName, DealerName, Product_Name, model_name, revenue_per_unit FROM silver"""
+
+
+def units_report_sql(silver_cte: str) -> str:
+    return f"""WITH {silver_cte}
+SELECT Year, BranchName, CAST(sum(Units_Sold) AS BIGINT) AS Total_Units_Sold
+FROM silver GROUP BY Year, BranchName
+ORDER BY Year ASC NULLS FIRST, Total_Units_Sold DESC NULLS LAST, BranchName ASC NULLS FIRST"""
+
+
+UNITS_BY_YEAR_BRANCH_SQL = units_report_sql(WHOLE_SILVER_SQL)
+
+UNITS_BY_YEAR_BRANCH_BATCH_SQL = units_report_sql(SILVER_BATCH_SQL)
+
+DUPLICATE_SOURCE_ROWS_SQL = f"""SELECT {SALES_COLS_SQL}, count(*) AS copies, count(DISTINCT loaded_at) AS inserts
+FROM car_sales GROUP BY ALL HAVING count(*) > 1"""
+
+CONFLICTING_MEMBER_NAMES_SQL = """WITH m AS (
+  SELECT 'branch' AS dimension, Branch_ID AS natural_key, BranchName AS name, Date_ID FROM car_sales
+  UNION ALL
+  SELECT 'dealer', Dealer_ID, DealerName, Date_ID FROM car_sales
+)
+SELECT dimension, natural_key, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names,
+       CAST(count(DISTINCT name) AS BIGINT) AS n_names,
+       first(name ORDER BY Date_ID DESC NULLS LAST, name DESC NULLS LAST) AS latest_name
+FROM m WHERE natural_key IS NOT NULL
+GROUP BY dimension, natural_key HAVING count(DISTINCT name) >= 2"""
+
+DEDUP_STORED_TABLE_SQL = "SELECT DISTINCT * FROM car_sales"

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.jobs.common import SOURCE_NAME, current_silver_batch, fresh_warehouse
+from starloom.jobs.common import (
+    INITIAL_STAR_SQL, SILVER_BATCH_SQL, SOURCE_NAME, STORED_DIMS, WHOLE_SILVER_SQL, current_silver_batch, dims_sql,
+    fact_sql, fresh_warehouse, silver_sql,
+)
 from starloom.operators.star import attach_natural_keys
 from starloom.plans import marks
 from starloom.plans.fact import resolve_fact, unresolved_keys
@@ -162,3 +165,87 @@ def star_revenue_by_date(spark: SparkSession, folder: str) -> DataFrame:
     run = _initial_star(spark, folder, "report")
     return revenue_by_date(run.fact, run.dims)
 
+
+
+# Reference SQL (DuckDB) for the jobs above.
+RESOLVE_BATCH_FACT_SQL = f"""WITH {SILVER_BATCH_SQL},
+{dims_sql('silver', STORED_DIMS)}
+{fact_sql('silver')}"""
+
+UNRESOLVED_FACT_KEYS_SQL = f"""WITH f AS ({RESOLVE_BATCH_FACT_SQL})
+SELECT 'branch' AS dimension, count(*) FILTER (WHERE dim_branch_key IS NULL) AS rows FROM f
+UNION ALL SELECT 'dealer', count(*) FILTER (WHERE dim_dealer_key IS NULL) FROM f
+UNION ALL SELECT 'model', count(*) FILTER (WHERE dim_model_key IS NULL) FROM f
+UNION ALL SELECT 'date', count(*) FILTER (WHERE dim_date_key IS NULL) FROM f"""
+
+INITIAL_STAR_LOAD_SQL = f"WITH {INITIAL_STAR_SQL} SELECT * FROM fact"
+
+RECONCILE_SILVER_FACT_SQL = f"""WITH {INITIAL_STAR_SQL}
+SELECT s.silver_rows, s.silver_revenue, s.silver_units, f.fact_rows, f.fact_revenue, f.fact_units
+FROM (SELECT count(*) AS silver_rows, CAST(sum(Revenue) AS BIGINT) AS silver_revenue,
+             CAST(sum(Units_Sold) AS BIGINT) AS silver_units FROM silver) s,
+     (SELECT count(*) AS fact_rows, CAST(sum(Revenue) AS BIGINT) AS fact_revenue,
+             CAST(sum(Units_Sold) AS BIGINT) AS fact_units FROM fact) f"""
+
+FACT_ROW_COUNT_SQL = f"WITH {INITIAL_STAR_SQL} SELECT count(*) AS fact_rows FROM fact"
+
+STAR_REVENUE_BY_BRANCH_MODEL_SQL = f"""WITH {INITIAL_STAR_SQL}
+SELECT b.BranchName, m.model_name, CAST(sum(f.Revenue) AS BIGINT) AS total_revenue,
+       CAST(sum(f.Units_Sold) AS BIGINT) AS total_units
+FROM fact f LEFT JOIN d_branch b ON f.dim_branch_key = b.dim_branch_key
+LEFT JOIN d_model m ON f.dim_model_key = m.dim_model_key
+GROUP BY b.BranchName, m.model_name"""
+
+STAR_REVENUE_BY_DEALER_SQL = f"""WITH {INITIAL_STAR_SQL}
+SELECT f.dim_dealer_key, d.Dealer_ID, d.DealerName, CAST(sum(f.Revenue) AS BIGINT) AS total_revenue,
+       CAST(sum(f.Units_Sold) AS BIGINT) AS total_units, count(*) AS fact_rows
+FROM fact f LEFT JOIN d_dealer d ON f.dim_dealer_key = d.dim_dealer_key
+GROUP BY f.dim_dealer_key, d.Dealer_ID, d.DealerName"""
+
+STAR_REVENUE_BY_DATE_SQL = f"""WITH {INITIAL_STAR_SQL}
+SELECT f.dim_date_key, d.Date_ID, CAST(sum(f.Revenue) AS BIGINT) AS total_revenue,
+       CAST(sum(f.Units_Sold) AS BIGINT) AS total_units, count(*) AS fact_rows
+FROM fact f LEFT JOIN d_date d ON f.dim_date_key = d.dim_date_key
+GROUP BY f.dim_date_key, d.Date_ID"""
+
+TWO_RUNS_SQL = f"""mk AS (SELECT max(last_load) AS lo FROM load_marks WHERE source_name = 'car_sales'),
+t1 AS (SELECT min(recorded_at) AS t1 FROM load_marks, mk WHERE source_name = 'car_sales' AND last_load = mk.lo),
+run1 AS (SELECT car_sales.* FROM car_sales, t1 WHERE loaded_at <= t1.t1),
+hi1 AS (SELECT max(Date_ID) AS hi1 FROM run1),
+silver1 AS ({silver_sql('(SELECT * FROM run1 WHERE Date_ID IS NOT NULL)')}),
+{dims_sql('silver1', None, '1')},
+batch2 AS (SELECT car_sales.* FROM car_sales, hi1
+           WHERE Date_ID <= (SELECT max(Date_ID) FROM car_sales) AND (hi1.hi1 IS NULL OR Date_ID > hi1.hi1)),
+silver2 AS ({silver_sql('batch2')}),
+{dims_sql('silver2', {n: f'd_{n}1' for n in STORED_DIMS}, '2')},
+fact1 AS ({fact_sql('silver1', '1')}),
+fact2 AS ({fact_sql('silver2', '2')}),
+rebuilt AS ({fact_sql('(SELECT * FROM silver1 UNION ALL SELECT * FROM silver2)', '2')})"""
+
+_GRAIN = """SELECT dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key,
+       CAST(sum(Revenue) AS BIGINT) AS Revenue, CAST(sum(Units_Sold) AS BIGINT) AS Units_Sold
+FROM {0} GROUP BY dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key"""
+
+MERGE_FACT_SALES_SQL = f"""WITH {TWO_RUNS_SQL},
+g1 AS ({_GRAIN.format('fact1')}),
+g2 AS ({_GRAIN.format('fact2')}),
+merged AS (
+  SELECT * FROM g2
+  UNION ALL
+  SELECT * FROM g1 WHERE NOT EXISTS (
+    SELECT 1 FROM g2 WHERE g2.dim_branch_key = g1.dim_branch_key AND g2.dim_dealer_key = g1.dim_dealer_key
+      AND g2.dim_model_key = g1.dim_model_key AND g2.dim_date_key = g1.dim_date_key)
+)
+SELECT Revenue, Units_Sold, CAST(Revenue AS DOUBLE) / CAST(NULLIF(Units_Sold, 0) AS DOUBLE) AS revenue_per_unit,
+       dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key
+FROM merged"""
+
+REBUILD_FACT_SALES_SQL = f"WITH {TWO_RUNS_SQL} SELECT * FROM rebuilt"
+
+FACT_WITH_NATURAL_KEYS_SQL = f"""WITH {TWO_RUNS_SQL}
+SELECT f.Revenue, f.Units_Sold, f.revenue_per_unit, b.Branch_ID, d.Dealer_ID, m.Model_ID, dt.Date_ID
+FROM rebuilt f
+LEFT JOIN d_branch2 b ON f.dim_branch_key = b.dim_branch_key
+LEFT JOIN d_dealer2 d ON f.dim_dealer_key = d.dim_dealer_key
+LEFT JOIN d_model2 m ON f.dim_model_key = m.dim_model_key
+LEFT JOIN d_date2 dt ON f.dim_date_key = dt.dim_date_key"""
