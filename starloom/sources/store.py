@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 _VERSION = re.compile(r"^v(\d{6})$")
 
 # Layers of the warehouse, each a schema in the session catalog.
-LAYERS = ("bronze", "silver", "gold", "control")
+LAYERS = ("source", "bronze", "silver", "gold", "control")
 
 
 def work_root(spark: SparkSession) -> str:
