@@ -192,7 +192,8 @@ class Warehouse:
         from pyspark.sql import functions as F
 
         base = self.path(layer, table)
-        (df.withColumn(column, F.lit(value))
+        tagged = df.withColumn(column, F.lit(value))
+        (tagged
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .option("compression", "snappy")
@@ -201,7 +202,9 @@ class Warehouse:
         name = self.table_name(layer, table)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_name(layer)}")
         if not self.spark.catalog.tableExists(name):
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{base}'")
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tagged.schema.fields)
+            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{column}`) "
+                           f"LOCATION '{base}'")
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {name}")
 
