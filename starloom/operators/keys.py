@@ -25,35 +25,52 @@ def next_key_frame(dim: DataFrame, key: str) -> DataFrame:
                    .alias("next_key"))
 
 
-def assign_dense_keys(df: DataFrame, order_by: str, start: int, key: str,
+def assign_dense_keys(df: DataFrame, order_by: str, start, key: str, group: str | None = None,
                       num_partitions: int | None = None) -> DataFrame:
     """Number the rows ``start, start+1, ...`` in ascending ``order_by``.
 
-    ``order_by`` must be unique and non-NULL. A global ``row_number`` would
-    send every row through one task, so instead the rows are range-partitioned
-    and sorted, and the result is checkpointed so the sampled ranges and the
-    order inside each partition are fixed. Each row's key is then its
-    partition's offset (from a per-partition count, one row per partition)
-    plus its position inside the partition. The keys are the same at any
-    partition count.
+    With ``group``, numbering restarts per group value and ``start`` maps each
+    group to its first key, so several dimensions are numbered in one pass.
+    ``order_by`` must be unique (within its group) and non-NULL.
+
+    A global ``row_number`` would send every row through one task. Instead the
+    rows are range-partitioned and sorted on ``(group, order_by)``, and the
+    result is checkpointed, so the sampled ranges and the order inside each
+    partition are fixed. A count per partition and group (at most partitions
+    times groups rows) gives each partition's offset; a row's key is that
+    offset plus its position inside the partition. The keys are the same at
+    any partition count.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(order_by).asc())
-                .sortWithinPartitions(F.col(order_by).asc())
+    gcol = F.col(group) if group else F.lit("")
+    starts = start if isinstance(start, dict) else None
+    sort_cols = [gcol.asc(), F.col(order_by).asc()]
+    ranged = (df.withColumn("_grp", gcol.cast(T.StringType()))
+                .repartitionByRange(n, *sort_cols)
+                .sortWithinPartitions(*sort_cols)
                 .checkpoint(eager=True))
     placed = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    counts = {r["_part"]: r["n"] for r in placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = max([n] + [p + 1 for p in counts])
-    offsets, running = [], 0
-    for p in range(parts):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast(T.LongType()) for o in offsets]), F.col("_part") + 1)
+    counts = placed.groupBy("_part", "_grp").agg(F.count(F.lit(1)).alias("n")).collect()
+    by_part: dict[int, list[tuple[str, int]]] = {}
+    for r in counts:
+        by_part.setdefault(r["_part"], []).append((r["_grp"], r["n"]))
+    done: dict[str, int] = {}
+    bases: dict[str, int] = {}
+    for part in sorted(by_part):
+        before = 0
+        for grp, cnt in sorted(by_part[part], key=lambda x: x[0].encode("utf-8")):
+            first = starts[grp] if starts is not None else start
+            bases[f"{part}|{grp}"] = first + done.get(grp, 0) - before
+            before += cnt
+            done[grp] = done.get(grp, 0) + cnt
+    if not bases:
+        return ranged.withColumn(key, F.lit(None).cast(T.LongType())).drop("_grp")
+    lookup = F.create_map(*[x for k, v in bases.items() for x in (F.lit(k), F.lit(v).cast(T.LongType()))])
+    base = lookup[F.concat(F.col("_part").cast("string"), F.lit("|"), F.col("_grp"))]
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast(T.LongType()), _PARTITION_SHIFT)
-    return (placed.withColumn(key, (F.lit(start).cast(T.LongType()) + offset + local).cast(T.LongType()))
-                  .drop("_part", "_pos"))
+    return placed.withColumn(key, (base + local).cast(T.LongType())).drop("_part", "_pos", "_grp")

@@ -31,20 +31,29 @@ def incoming_members(silver: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def check_natural_keys(stored: DataFrame, spec: DimensionSpec) -> int:
-    """Fail when a non-NULL natural key is stored twice; else return the next free key.
+    """Fail when a non-NULL natural key is stored twice; else return the next free key."""
+    return check_all({spec.name: stored}, (spec,))[spec.name]
 
-    One aggregate job answers both; nothing is written when it fails.
+
+def check_all(stored: dict[str, DataFrame], specs) -> dict[str, int]:
+    """Next free key per dimension, failing when one stores a natural key twice.
+
+    One job answers all dimensions; nothing is written when it fails.
     """
-    row = stored.agg(
-        F.coalesce(F.max(spec.surrogate_key), F.lit(0)).alias("m"),
-        F.count(spec.natural_key).alias("n"),
-        F.count_distinct(spec.natural_key).alias("d"),
-    ).first()
-    if row["n"] != row["d"]:
-        dup = (stored.where(F.col(spec.natural_key).isNotNull())
-                     .groupBy(spec.natural_key).count().where(F.col("count") > 1).limit(1).collect())
-        raise DimensionKeyError(f"{spec.table}: natural key {dup[0][0]!r} is stored {dup[0][1]} times")
-    return int(row["m"]) + 1
+    parts = [stored[s.name].agg(
+        F.lit(s.name).alias("dim"),
+        F.coalesce(F.max(s.surrogate_key), F.lit(0)).cast(T.LongType()).alias("m"),
+        F.count(s.natural_key).alias("n"),
+        F.count_distinct(s.natural_key).alias("d"),
+    ) for s in specs]
+    rows = {r["dim"]: r for r in reduce(DataFrame.unionByName, parts).collect()}
+    for s in specs:
+        r = rows[s.name]
+        if r["n"] != r["d"]:
+            dup = (stored[s.name].where(F.col(s.natural_key).isNotNull())
+                   .groupBy(s.natural_key).count().where(F.col("count") > 1).limit(1).collect())
+            raise DimensionKeyError(f"{s.table}: natural key {dup[0][0]!r} is stored {dup[0][1]} times")
+    return {s.name: int(rows[s.name]["m"]) + 1 for s in specs}
 
 
 def upsert_dimension(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -55,23 +64,42 @@ def upsert_dimension(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec
     are unchanged; new natural keys get ``m+1, m+2, ...`` in ascending key
     order, ``m`` the greatest stored key. Members are never deleted.
     """
-    start = check_natural_keys(stored, spec)
+    return upsert_dimensions({spec.name: stored}, {spec.name: incoming}, (spec,))[spec.name]
+
+
+def _kept(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
     nk, sk = spec.natural_key, spec.surrogate_key
     stored = stored.select(*spec.columns)
-    if spec.attribute:
-        inc = incoming.select(F.col(nk).alias("_nk"), F.col(spec.attribute).alias("_new"),
-                              F.lit(True).alias("_hit"))
-        kept = (stored.join(inc, stored[nk] == inc["_nk"], "left")
-                      .select(nk,
-                              F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(spec.attribute))
-                               .alias(spec.attribute),
-                              sk))
-    else:
-        kept = stored
-    known = stored.where(F.col(nk).isNotNull()).select(nk)
-    new = incoming.join(known, nk, "left_anti")
-    keyed = assign_dense_keys(new, nk, start, sk)
-    return kept.unionByName(keyed.select(*spec.columns))
+    if not spec.attribute:
+        return stored
+    inc = incoming.select(F.col(nk).alias("_nk"), F.col(spec.attribute).alias("_new"), F.lit(True).alias("_hit"))
+    return (stored.join(inc, stored[nk] == inc["_nk"], "left")
+                  .select(nk,
+                          F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(spec.attribute)).alias(spec.attribute),
+                          sk))
+
+
+def upsert_dimensions(stored: dict[str, DataFrame], incoming: dict[str, DataFrame],
+                      specs=DIMENSIONS) -> dict[str, DataFrame]:
+    """:func:`upsert_dimension` for several dimensions, their new members numbered in one pass."""
+    starts = check_all(stored, specs)
+    new = []
+    for s in specs:
+        known = stored[s.name].where(F.col(s.natural_key).isNotNull()).select(s.natural_key)
+        fresh = incoming[s.name].join(known, s.natural_key, "left_anti")
+        attr = F.col(s.attribute) if s.attribute else F.lit(None).cast(T.StringType())
+        new.append(fresh.select(F.lit(s.name).alias("_dim"), F.col(s.natural_key).alias("_nk"),
+                                attr.alias("_attr")))
+    keyed = assign_dense_keys(reduce(DataFrame.unionByName, new), "_nk", starts, "_key", group="_dim")
+    out = {}
+    for s in specs:
+        cols = [F.col("_nk").alias(s.natural_key)]
+        if s.attribute:
+            cols.append(F.col("_attr").alias(s.attribute))
+        cols.append(F.col("_key").alias(s.surrogate_key))
+        added = keyed.where(F.col("_dim") == s.name).select(*cols)
+        out[s.name] = _kept(stored[s.name], incoming[s.name], s).unionByName(added)
+    return out
 
 
 def empty_dimension(spark, spec: DimensionSpec) -> DataFrame:
