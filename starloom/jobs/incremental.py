@@ -18,7 +18,7 @@ from starloom.plans.refresh import (
     BATCH_COLUMN, BRONZE_TABLE, CONTROL_TABLE, SILVER_TABLE, read_marks, read_silver,
 )
 from starloom.plans.silver import batch_id, late_rows_batch_id, silver_rows, units_as_text, units_by_year_branch as _units
-from starloom.schema import CONTROL_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, SILVER_SCHEMA, SOURCE_SCHEMA
+from starloom.schema import SALES_COLUMNS, SALES_SCHEMA, SILVER_SCHEMA, SOURCE_SCHEMA
 from starloom.sources.tables import read_control, read_source
 
 

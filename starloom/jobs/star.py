@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.jobs.common import (
-    INITIAL_STAR_SQL, SILVER_BATCH_SQL, SOURCE_NAME, STORED_DIMS, WHOLE_SILVER_SQL, current_silver_batch, dims_sql,
+    INITIAL_STAR_SQL, SILVER_BATCH_SQL, SOURCE_NAME, STORED_DIMS, current_silver_batch, dims_sql,
     fact_sql, fresh_warehouse, silver_sql,
 )
 from starloom.operators.star import attach_natural_keys
 from starloom.plans import marks
 from starloom.plans.fact import resolve_fact, unresolved_keys
 from starloom.plans.refresh import (
-    StopRun, initial_load, read_fact, refresh_star, seed_state, upsert_dims, with_run_no,
+    StopRun, initial_load, read_fact, refresh_star, seed_state, upsert_dims,
 )
+from starloom.plans.replay import replay
 from starloom.plans.reports import revenue_by_branch_model, revenue_by_date, revenue_by_dealer
 from starloom.schema import DIMENSIONS
 from starloom.sources.tables import read_control, read_dimension, read_source, snapshot_at
@@ -101,28 +100,13 @@ def replay_mark_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the star by replaying every recorded mark as its own run, in order.
 
     Run k sees the source as it stood when mark k was recorded and extracts
-    up to that mark; a final run takes the rest. Each run builds on the
-    dimensions and mark the previous one stored.
+    up to that mark; a final run takes the rest. Keys are those the runs,
+    each building on the previous one's dimensions, would assign; see
+    ``plans.replay``. Returns every run's batch fact with ``run_no``.
     """
-    source, control = read_source(spark, folder), read_control(spark, folder)
-    history = [
-        (r["last_load"], r["recorded_at"])
-        for r in control.where((F.col("source_name") == SOURCE_NAME) & F.col("last_load").isNotNull())
-                        .orderBy("recorded_at", "last_load").collect()
-    ]
-    kept, best = [], None
-    for mark, at in history:
-        if best is None or mark > best:
-            kept.append((mark, at))
-            best = mark
     wh = fresh_warehouse(spark, "replay")
-    outputs = []
-    for run_no, (mark, at) in enumerate(kept, start=1):
-        result = refresh_star(snapshot_at(source, at), wh, hi=mark, recorded_at=at)
-        outputs.append(with_run_no(result.fact, run_no))
-    final = refresh_star(source, wh)
-    outputs.append(with_run_no(final.fact, len(kept) + 1))
-    return reduce(DataFrame.unionByName, outputs)
+    fact, _, _ = replay(read_source(spark, folder), read_control(spark, folder), wh)
+    return fact
 
 
 def _initial_star(spark: SparkSession, folder: str, label: str):
