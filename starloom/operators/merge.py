@@ -1,6 +1,6 @@
 """Type-1 upserts expressed as joins, since Parquet has no ``MERGE``.
 
-The contract follows ``MERGE``: a target row with no match is kept; a target
+The semantics follow ``MERGE``: a target row with no match is kept; a target
 row matched by one source row takes all the source's values, NULLs included;
 a target row matched by several source rows is an error; unmatched source
 rows are inserted; a NULL in a key column never matches.
