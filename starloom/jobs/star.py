@@ -233,3 +233,47 @@ LEFT JOIN d_branch2 b ON f.dim_branch_key = b.dim_branch_key
 LEFT JOIN d_dealer2 d ON f.dim_dealer_key = d.dim_dealer_key
 LEFT JOIN d_model2 m ON f.dim_model_key = m.dim_model_key
 LEFT JOIN d_date2 dt ON f.dim_date_key = dt.dim_date_key"""
+
+
+def _replay_dim_sql(key: str, sk: str) -> str:
+    return (f"SELECT {key}, CAST(row_number() OVER (ORDER BY min(run_no), {key}) AS BIGINT) AS {sk} "
+            f"FROM silver WHERE {key} IS NOT NULL GROUP BY {key}")
+
+
+REPLAY_MARK_HISTORY_SQL = f"""WITH h AS (
+  SELECT last_load, recorded_at,
+         max(last_load) OVER (ORDER BY recorded_at, last_load
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
+  FROM load_marks WHERE source_name = 'car_sales' AND last_load IS NOT NULL
+),
+kept AS (
+  SELECT last_load AS hi, recorded_at AS as_of, row_number() OVER (ORDER BY recorded_at, last_load) AS run_no
+  FROM h WHERE prev_best IS NULL OR last_load > prev_best
+),
+runs AS (
+  SELECT run_no, lag(hi) OVER (ORDER BY run_no) AS lo, hi, as_of FROM kept
+  UNION ALL
+  SELECT (SELECT count(*) FROM kept) + 1, (SELECT max(hi) FROM kept), (SELECT max(Date_ID) FROM car_sales), NULL
+),
+picked AS (
+  SELECT r.run_no, s.* FROM car_sales s JOIN runs r
+    ON (r.lo IS NULL OR s.Date_ID > r.lo) AND s.Date_ID <= r.hi AND (r.as_of IS NULL OR s.loaded_at <= r.as_of)
+),
+silver AS (
+  SELECT DISTINCT run_no, Branch_ID, Dealer_ID, Model_ID, Revenue, Units_Sold, Date_ID, Day, Month, Year,
+         BranchName, DealerName, Product_Name,
+         split_part(Model_ID, '-', 1) AS model_name,
+         CAST(Revenue AS DOUBLE) / CAST(NULLIF(Units_Sold, 0) AS DOUBLE) AS revenue_per_unit
+  FROM picked
+),
+b AS ({_replay_dim_sql('Branch_ID', 'dim_branch_key')}),
+d AS ({_replay_dim_sql('Dealer_ID', 'dim_dealer_key')}),
+m AS ({_replay_dim_sql('Model_ID', 'dim_model_key')}),
+t AS ({_replay_dim_sql('Date_ID', 'dim_date_key')})
+SELECT DISTINCT CAST(s.run_no AS INTEGER) AS run_no, s.Revenue, s.Units_Sold, s.revenue_per_unit,
+       b.dim_branch_key, d.dim_dealer_key, m.dim_model_key, t.dim_date_key
+FROM silver s
+LEFT JOIN b ON s.Branch_ID = b.Branch_ID
+LEFT JOIN d ON s.Dealer_ID = d.Dealer_ID
+LEFT JOIN m ON s.Model_ID = m.Model_ID
+LEFT JOIN t ON s.Date_ID = t.Date_ID"""

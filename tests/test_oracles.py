@@ -44,6 +44,7 @@ CASES = [
     (S.merge_fact_sales, S.MERGE_FACT_SALES_SQL),
     (S.rebuild_fact_sales, S.REBUILD_FACT_SALES_SQL),
     (S.fact_with_natural_keys, S.FACT_WITH_NATURAL_KEYS_SQL),
+    (S.replay_mark_history, S.REPLAY_MARK_HISTORY_SQL),
 ]
 
 # Jobs that must refuse the odd tables, whose stored dimensions repeat natural keys.
