@@ -14,7 +14,7 @@ from starloom.jobs.common import (
 from starloom.operators.keys import next_key_frame
 from starloom.plans.dimensions import (
     empty_dimension, incoming_members, key_findings, members_union, name_changes, upsert_dimension,
-    upsert_dimensions,
+    stacked_members, upsert_dimensions,
 )
 from starloom.schema import BRANCH, DATE, DEALER, DIMENSIONS, MODEL, DimensionSpec
 from starloom.sources.tables import read_dimension
@@ -71,8 +71,7 @@ def check_dim_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_initial_dims(spark: SparkSession, silver: DataFrame, wh=None) -> dict[str, DataFrame]:
     """All four dimensions from scratch over ``silver``, keys dense from 1 in key order."""
-    built = upsert_dimensions({s.name: empty_dimension(spark, s) for s in DIMENSIONS},
-                              {s.name: incoming_members(silver, s) for s in DIMENSIONS})
+    built = upsert_dimensions({s.name: empty_dimension(spark, s) for s in DIMENSIONS}, stacked_members(silver))
     if wh is None:
         return built
     return {s.name: wh.replace("gold", s.table, built[s.name]) for s in DIMENSIONS}

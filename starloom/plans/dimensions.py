@@ -64,7 +64,28 @@ def upsert_dimension(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec
     are unchanged; new natural keys get ``m+1, m+2, ...`` in ascending key
     order, ``m`` the greatest stored key. Members are never deleted.
     """
-    return upsert_dimensions({spec.name: stored}, {spec.name: incoming}, (spec,))[spec.name]
+    attr = F.col(spec.attribute) if spec.attribute else F.lit(None).cast(T.StringType())
+    stacked = incoming.select(F.lit(spec.name).alias("_dim"), F.col(spec.natural_key).alias("_nk"),
+                              attr.alias("_attr"))
+    return upsert_dimensions({spec.name: stored}, stacked, (spec,))[spec.name]
+
+
+def stacked_members(silver: DataFrame, specs=DIMENSIONS) -> DataFrame:
+    """Incoming members of several dimensions in one pass: ``_dim, _nk, _attr``.
+
+    Each silver row is spread into one entry per dimension and the entries
+    are reduced per member with :func:`latest_value`, so silver is scanned
+    once for all dimensions and the reduction happens map-side before the
+    shuffle.
+    """
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(s.name).alias("_dim"), F.col(s.natural_key).alias("_nk"),
+                 (F.col(s.attribute) if s.attribute else F.lit(None).cast(T.StringType())).alias("_attr"))
+        for s in specs
+    ]))
+    spread = silver.select(F.col(CURSOR).alias("_order"), entries.alias("_e")).select("_e.*", "_order")
+    return (spread.where(F.col("_nk").isNotNull())
+                  .groupBy("_dim", "_nk").agg(latest_value("_attr", "_order").alias("_attr")))
 
 
 def _kept(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -72,24 +93,28 @@ def _kept(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFr
     stored = stored.select(*spec.columns)
     if not spec.attribute:
         return stored
-    inc = incoming.select(F.col(nk).alias("_nk"), F.col(spec.attribute).alias("_new"), F.lit(True).alias("_hit"))
+    inc = incoming.where(F.col("_dim") == spec.name).select("_nk", F.col("_attr").alias("_new"),
+                                                            F.lit(True).alias("_hit"))
     return (stored.join(inc, stored[nk] == inc["_nk"], "left")
                   .select(nk,
                           F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(spec.attribute)).alias(spec.attribute),
                           sk))
 
 
-def upsert_dimensions(stored: dict[str, DataFrame], incoming: dict[str, DataFrame],
-                      specs=DIMENSIONS) -> dict[str, DataFrame]:
-    """:func:`upsert_dimension` for several dimensions, their new members numbered in one pass."""
+def upsert_dimensions(stored: dict[str, DataFrame], incoming: DataFrame, specs=DIMENSIONS) -> dict[str, DataFrame]:
+    """:func:`upsert_dimension` for several dimensions at once.
+
+    ``incoming`` is :func:`stacked_members` output. It is checkpointed first,
+    so the key numbering and every dimension's update read it without going
+    back to silver; all new members are numbered in one pass.
+    """
     starts = check_all(stored, specs)
+    incoming = incoming.checkpoint(eager=True)
     new = []
     for s in specs:
-        known = stored[s.name].where(F.col(s.natural_key).isNotNull()).select(s.natural_key)
-        fresh = incoming[s.name].join(known, s.natural_key, "left_anti")
-        attr = F.col(s.attribute) if s.attribute else F.lit(None).cast(T.StringType())
-        new.append(fresh.select(F.lit(s.name).alias("_dim"), F.col(s.natural_key).alias("_nk"),
-                                attr.alias("_attr")))
+        known = stored[s.name].where(F.col(s.natural_key).isNotNull()).select(F.col(s.natural_key).alias("_nk"))
+        new.append(incoming.where(F.col("_dim") == s.name).join(known, "_nk", "left_anti")
+                           .select("_dim", "_nk", "_attr"))
     keyed = assign_dense_keys(reduce(DataFrame.unionByName, new), "_nk", starts, "_key", group="_dim")
     out = {}
     for s in specs:
@@ -98,7 +123,7 @@ def upsert_dimensions(stored: dict[str, DataFrame], incoming: dict[str, DataFram
             cols.append(F.col("_attr").alias(s.attribute))
         cols.append(F.col("_key").alias(s.surrogate_key))
         added = keyed.where(F.col("_dim") == s.name).select(*cols)
-        out[s.name] = _kept(stored[s.name], incoming[s.name], s).unionByName(added)
+        out[s.name] = _kept(stored[s.name], incoming, s).unionByName(added)
     return out
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cursor import cursor_range, max_cursor
-from starloom.plans.dimensions import incoming_members, upsert_dimensions
+from starloom.plans.dimensions import stacked_members, upsert_dimensions
 from starloom.plans.fact import merge_fact, resolve_fact, rows_not_in
 from starloom.plans.marks import advance_needed, current_mark, mark_row
 from starloom.plans.silver import batch_id, silver_rows
@@ -73,8 +73,7 @@ def extract(source: DataFrame, lo: str | None, hi: str | None) -> DataFrame:
 def upsert_dims(wh: Warehouse, silver_batch: DataFrame) -> dict[str, DataFrame]:
     """Upsert all four stored dimensions from one silver batch and store them."""
     stored = {s.name: wh.read("gold", s.table, s.schema) for s in DIMENSIONS}
-    incoming = {s.name: incoming_members(silver_batch, s) for s in DIMENSIONS}
-    upserted = upsert_dimensions(stored, incoming, DIMENSIONS)
+    upserted = upsert_dimensions(stored, stacked_members(silver_batch, DIMENSIONS), DIMENSIONS)
     return {s.name: wh.replace("gold", s.table, upserted[s.name]) for s in DIMENSIONS}
 
 
