@@ -91,7 +91,8 @@ def refresh_star(source: DataFrame, wh: Warehouse, source_name: str = "car_sales
     spark = source.sparkSession
     wh.ensure_layers()
     lo = current_mark(read_marks(wh), source_name).first()["last_load"]
-    if hi is None:
+    hi_given = hi is not None
+    if not hi_given:
         hi = max_cursor(source, CURSOR).first()["max_date"]
     if not advance_needed(lo, hi):
         return RunResult(lo, hi, None, spark.createDataFrame([], FACT_SCHEMA))
@@ -99,7 +100,9 @@ def refresh_star(source: DataFrame, wh: Warehouse, source_name: str = "car_sales
     batch = batch_id(lo)
 
     bronze_rows = extract(source, lo, hi)
-    if bronze_rows.isEmpty():
+    # With hi the source maximum and hi > lo, the row holding hi is in the
+    # batch, so only a given hi can leave the batch empty.
+    if hi_given and bronze_rows.isEmpty():
         wh.append("control", CONTROL_TABLE, mark_row(spark, source_name, hi, recorded_at))
         return RunResult(lo, hi, batch, spark.createDataFrame([], FACT_SCHEMA), wrote=True)
     bronze = wh.replace("bronze", BRONZE_TABLE, bronze_rows)
