@@ -41,13 +41,14 @@ def assign_dense_keys(df: DataFrame, order_by: str, start, key: str, group: str
     offset plus its position inside the partition. The keys are the same at
     any partition count.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gcol = F.col(group) if group else F.lit("")
     starts = start if isinstance(start, dict) else None
     sort_cols = [gcol.asc(), F.col(order_by).asc()]
-    ranged = (df.withColumn("_grp", gcol.cast(T.StringType()))
-                .repartitionByRange(n, *sort_cols)
+    grouped = df.withColumn("_grp", gcol.cast(T.StringType()))
+    # Without a given count, adaptive execution sizes the range partitions;
+    # coalescing merges neighbouring ranges, so their order is kept.
+    ranged = ((grouped.repartitionByRange(num_partitions, *sort_cols) if num_partitions
+               else grouped.repartitionByRange(*sort_cols))
                 .sortWithinPartitions(*sort_cols)
                 .checkpoint(eager=True))
     placed = ranged.select(

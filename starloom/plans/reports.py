@@ -18,6 +18,27 @@ def _sums(extra=()):
             F.sum("Units_Sold").cast(T.LongType()).alias("total_units"), *extra]
 
 
+def star_aggregate(fact: DataFrame, dims: dict[str, DataFrame], by: list[str],
+                   measures: tuple[str, ...] = ("Revenue", "Units_Sold")) -> DataFrame:
+    """Sums of fact measures grouped by any dimension attributes or keys.
+
+    ``by`` names columns of the dimensions (``BranchName``, ``Dealer_ID``,
+    ``model_name``, ``Date_ID``, ...) or of the fact. Only the dimensions
+    that supply a grouping column are joined, each by its surrogate key; a
+    NULL key or attribute is a group of its own. Adds ``fact_rows``.
+    """
+    from starloom.schema import DIMENSIONS
+
+    out = fact
+    for spec in DIMENSIONS:
+        wanted = [c for c in by if c in dims[spec.name].columns and c != spec.surrogate_key]
+        if wanted:
+            d = dims[spec.name].select(F.col(spec.surrogate_key).alias(f"_{spec.name}_sk"), *wanted)
+            out = out.join(d, out[spec.surrogate_key] == d[f"_{spec.name}_sk"], "left")
+    aggs = [F.sum(m).alias(f"total_{m.lower()}") for m in measures] + [F.count(F.lit(1)).alias("fact_rows")]
+    return out.groupBy(*by).agg(*aggs)
+
+
 def revenue_by_branch_model(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Revenue and units by branch name and model name; a NULL key or name is its own group."""
     b = _lookup(dims, BRANCH, ["BranchName"])

@@ -12,9 +12,9 @@ from starloom.operators.keys import assign_dense_keys
 from starloom.operators.merge import AmbiguousMergeError, merge_upsert
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
+@pytest.mark.parametrize("parts", [1, 3, 16, None])
 def test_dense_keys_match_global_row_number(spark, parts):
-    rnd = random.Random(parts)
+    rnd = random.Random(parts or 0)
     keys = {"".join(rnd.choice("aZ-é0 ") for _ in range(rnd.randint(0, 6))) for _ in range(3000)}
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = {r["k"]: r["key"] for r in assign_dense_keys(df, "k", 41, "key", num_partitions=parts).collect()}
@@ -81,3 +81,44 @@ def test_cursor_range(spark):
     assert sorted(r[0] for r in filter_cursor_range(df, "d", "DT1", "DT3").collect()) == ["DT2", "DT3"]
     assert sorted(r[0] for r in filter_cursor_range(df, "d", None, "DT2").collect()) == ["DT1", "DT2"]
     assert filter_cursor_range(df, "d", None, None).count() == 0
+
+
+def test_conform_types_strict_and_lenient(spark):
+    from pyspark.sql import types as T
+
+    from starloom.functions.derive import conform_types
+
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.StringType())])
+    good = spark.createDataFrame([("s1", "1.9"), ("s2", "-2.5")], "s string, n string")
+    assert [tuple(r) for r in conform_types(good, schema).collect()] == [(1, "s1"), (-2, "s2")]
+    bad = spark.createDataFrame([("s3", "two")], "s string, n string")
+    with pytest.raises(Exception):
+        conform_types(bad, schema).collect()
+    assert [tuple(r) for r in conform_types(bad, schema, strict=False).collect()] == [(None, "s3")]
+
+
+def test_star_aggregate_groups(spark):
+    from starloom.plans.reports import star_aggregate
+
+    fact = spark.createDataFrame([(10, 1, 1, 7), (20, 2, 1, None), (5, None, None, 7)],
+                                 "Revenue long, Units_Sold long, dim_branch_key long, dim_date_key long")
+    dims = {
+        "branch": spark.createDataFrame([("B1", "North", 1)], "Branch_ID string, BranchName string, dim_branch_key long"),
+        "dealer": spark.createDataFrame([], "Dealer_ID string, DealerName string, dim_dealer_key long"),
+        "model": spark.createDataFrame([], "Model_ID string, model_name string, dim_model_key long"),
+        "date": spark.createDataFrame([("DT1", 7)], "Date_ID string, dim_date_key long"),
+    }
+    got = sorted(tuple(r) for r in star_aggregate(fact, dims, ["BranchName"]).collect()
+                 if r[0] is not None)
+    assert got == [("North", 30, 3, 2)]
+    got = {r["Date_ID"]: tuple(r)[1:] for r in star_aggregate(fact, dims, ["Date_ID"]).collect()}
+    assert got == {"DT1": (15, 1, 2), None: (20, 2, 1)}
+
+
+def test_read_delivered_files(spark, tmp_path):
+    from starloom.sources.csv_feed import read_delivered_files
+
+    # Made-up file content for the test, with a CR line end and a blank line.
+    (tmp_path / "a.csv").write_bytes(b"h1,h2\r\nx,1\r\n\ny,2\n")
+    got = sorted(tuple(r) for r in read_delivered_files(spark, str(tmp_path)).collect())
+    assert got == [("a.csv", 1, "h1,h2\r"), ("a.csv", 2, "x,1\r"), ("a.csv", 3, ""), ("a.csv", 4, "y,2")]
