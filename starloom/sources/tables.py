@@ -45,3 +45,8 @@ def read_dimension(spark: SparkSession, folder: str, spec: DimensionSpec) -> Dat
 def snapshot_at(source: DataFrame, as_of) -> DataFrame:
     """The source as it stood at ``as_of``: rows with ``loaded_at <= as_of``."""
     return source.where(F.col("loaded_at") <= F.lit(as_of))
+
+
+def query_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Every row stored under ``path`` (a folder or glob), queried in SQL without registering it."""
+    return spark.sql(f"SELECT * FROM {fmt}.`{path}`")
