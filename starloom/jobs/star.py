@@ -123,7 +123,10 @@ def reconcile_silver_fact(spark: SparkSession, folder: str) -> DataFrame:
                       F.sum("Revenue").cast(T.LongType()).alias(f"{prefix}_revenue"),
                       F.sum("Units_Sold").cast(T.LongType()).alias(f"{prefix}_units"))
 
-    return totals(run.silver, "silver").crossJoin(totals(run.fact, "fact"))
+    both = (totals(run.silver, "silver").withColumn("_side", F.lit(0))
+            .unionByName(totals(run.fact, "fact").withColumn("_side", F.lit(1)), allowMissingColumns=True))
+    cols = ["silver_rows", "silver_revenue", "silver_units", "fact_rows", "fact_revenue", "fact_units"]
+    return both.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def fact_row_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from starloom.functions.derive import derive_ratio
 from starloom.operators.dedup import dedup_rows
 from starloom.operators.merge import merge_upsert
-from starloom.operators.star import join_star_keys
+from starloom.operators.star import broadcast_if_small, join_star_keys
 from starloom.schema import DIMENSIONS, FACT_COLUMNS, FACT_KEYS
 
 
@@ -31,7 +31,9 @@ def rows_not_in(new: DataFrame, stored: DataFrame) -> DataFrame:
     batch mostly brings new dates, so the anti-join reads only a small slice
     of the stored fact instead of shuffling all of it.
     """
-    date_keys = new.select("dim_date_key").distinct()
+    # One row per day in the batch: bounded by the calendar, so it is
+    # broadcast (after a row-count check) and the stored fact is only scanned.
+    date_keys = broadcast_if_small(new.select("dim_date_key").distinct())
     slice_ = stored.join(date_keys, stored["dim_date_key"].eqNullSafe(date_keys["dim_date_key"]), "left_semi")
     cond = reduce(lambda a, b: a & b, [new[c].eqNullSafe(slice_[c]) for c in FACT_COLUMNS])
     return new.join(slice_, cond, "left_anti")

@@ -31,10 +31,11 @@ def monthly_units(silver: DataFrame) -> DataFrame:
     idx = (F.col("Year") * 12 + F.col("Month") - 1).cast(T.IntegerType())
     sold = rows.groupBy("Branch_ID", idx.alias("month_index")).agg(
         F.coalesce(F.sum("Units_Sold"), F.lit(0)).cast(T.LongType()).alias("units"))
-    last = sold.agg(F.max("month_index").alias("last_month"))
+    last = sold.agg(F.max("month_index")).first()[0]
+    if last is None:
+        return sold
     spans = (sold.groupBy("Branch_ID").agg(F.min("month_index").alias("first_month"))
-                 .crossJoin(last)
-                 .select("Branch_ID", F.explode(F.sequence("first_month", "last_month")).alias("month_index")))
+                 .select("Branch_ID", F.explode(F.sequence("first_month", F.lit(last))).alias("month_index")))
     return (spans.join(sold, ["Branch_ID", "month_index"], "left")
                  .select("Branch_ID", "month_index", F.coalesce("units", F.lit(0)).cast(T.LongType()).alias("units")))
 
