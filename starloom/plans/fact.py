@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from starloom.functions.derive import derive_ratio
 from starloom.operators.dedup import dedup_rows
 from starloom.operators.merge import merge_upsert
-from starloom.operators.star import broadcast_if_small, join_star_keys
+from starloom.operators.star import join_star_keys
 from starloom.schema import DIMENSIONS, FACT_COLUMNS, FACT_KEYS
 
 
@@ -27,16 +27,26 @@ def resolve_fact(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def rows_not_in(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows of ``new`` with no equal row (NULLs equal) in ``stored``.
 
-    ``stored`` is first narrowed to the date keys that occur in ``new``; a
-    batch mostly brings new dates, so the anti-join reads only a small slice
-    of the stored fact instead of shuffling all of it.
+    ``stored`` is first narrowed to the range of date keys that occur in
+    ``new``, as literals taken from one single-row aggregate. The predicate
+    reaches the Parquet scan, whose file and row-group statistics skip the
+    files of earlier batches: a batch mostly brings new dates and each load
+    appends its own files, so an incremental run reads a small slice of the
+    stored fact instead of all of it. The anti-join alone decides the result.
     """
-    # One row per day in the batch: bounded by the calendar, so it is
-    # broadcast (after a row-count check) and the stored fact is only scanned.
-    date_keys = broadcast_if_small(new.select("dim_date_key").distinct())
-    slice_ = stored.join(date_keys, stored["dim_date_key"].eqNullSafe(date_keys["dim_date_key"]), "left_semi")
-    cond = reduce(lambda a, b: a & b, [new[c].eqNullSafe(slice_[c]) for c in FACT_COLUMNS])
-    return new.join(slice_, cond, "left_anti")
+    k = F.col("dim_date_key")
+    span = new.agg(F.min(k).alias("lo"), F.max(k).alias("hi"),
+                   F.max(F.when(k.isNull(), F.lit(1))).alias("has_null")).first()
+    if span["lo"] is None and span["has_null"] is None:
+        return new
+    cond = F.lit(False)
+    if span["lo"] is not None:
+        cond = k.between(F.lit(span["lo"]), F.lit(span["hi"]))
+    if span["has_null"]:
+        cond = cond | k.isNull()
+    slice_ = stored.where(cond)
+    match = reduce(lambda a, b: a & b, [new[c].eqNullSafe(slice_[c]) for c in FACT_COLUMNS])
+    return new.join(slice_, match, "left_anti")
 
 
 def fact_grain(fact: DataFrame) -> DataFrame:
