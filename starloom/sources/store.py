@@ -111,17 +111,18 @@ class Warehouse:
 
     # -- versioned tables ----------------------------------------------------
     def versions(self, layer: str, table: str) -> list[int]:
+        """Committed versions (with a ``_SUCCESS`` marker), oldest first."""
         base = self.path(layer, table)
-        found = []
-        for name in self._fs.children(base):
-            m = _VERSION.match(name)
-            if m and self._fs.exists(f"{base}/{name}/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        return [v for v in sorted(self._partial_versions(layer, table))
+                if self._fs.exists(f"{base}/v{v:06d}/_SUCCESS")]
 
     def current_path(self, layer: str, table: str) -> str | None:
-        vs = self.versions(layer, table)
-        return f"{self.path(layer, table)}/v{vs[-1]:06d}" if vs else None
+        """The newest committed version; older ones are not inspected once it is found."""
+        base = self.path(layer, table)
+        for v in sorted(self._partial_versions(layer, table), reverse=True):
+            if self._fs.exists(f"{base}/v{v:06d}/_SUCCESS"):
+                return f"{base}/v{v:06d}"
+        return None
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current_path(layer, table) is not None
@@ -142,8 +143,8 @@ class Warehouse:
         The old version stays readable until the new one is complete, so the
         input of ``df`` may be this very table.
         """
-        vs = sorted(set(self.versions(layer, table)) | self._partial_versions(layer, table))
-        nxt = (vs[-1] + 1) if vs else 1
+        vs = self._partial_versions(layer, table)
+        nxt = (max(vs) + 1) if vs else 1
         target = f"{self.path(layer, table)}/v{nxt:06d}"
         df.write.mode("errorifexists").option("compression", "snappy").parquet(target)
         self._register(layer, table, target)
@@ -205,7 +206,10 @@ class Warehouse:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tagged.schema.fields)
             self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{column}`) "
                            f"LOCATION '{base}'")
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        else:
+            quoted = value.replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{column}` = '{quoted}')")
         self.spark.sql(f"REFRESH TABLE {name}")
 
     def read_partitioned(self, layer: str, table: str, schema: T.StructType, column: str,
