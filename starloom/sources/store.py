@@ -134,8 +134,9 @@ class Warehouse:
             if schema is None:
                 raise FileNotFoundError(self.path(layer, table))
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(current)
-        return df.select(*schema.fieldNames()) if schema is not None else df
+        if schema is None:
+            return self.spark.read.parquet(current)
+        return self.spark.read.schema(schema).parquet(current).select(*schema.fieldNames())
 
     def replace(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version, make it current and return it read back.
@@ -148,7 +149,7 @@ class Warehouse:
         target = f"{self.path(layer, table)}/v{nxt:06d}"
         df.write.mode("errorifexists").option("compression", "snappy").parquet(target)
         self._register(layer, table, target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def append(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Add ``df``'s rows to the current version (creating the first one)."""
@@ -157,7 +158,7 @@ class Warehouse:
             return self.replace(layer, table, df)
         df.write.mode("append").option("compression", "snappy").parquet(current)
         self._register(layer, table, current)
-        return self.spark.read.parquet(current)
+        return self.spark.read.schema(df.schema).parquet(current)
 
     def seed(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as the table's first version unless the table exists."""
