@@ -126,3 +126,27 @@ def test_merge_and_rebuild_modes(spark):
                 (100, 1, 100.0, 1, 1, 1, 1), (1601, 5, 320.2, 2, 2, 2, 2), (50, 0, None, 3, None, 3, 2),
                 (300, 2, 150.0, 1, 1, 1, 3), (1000, 4, 250.0, 4, 3, 4, 3),
             }
+
+
+def test_one_batch_or_two_give_the_same_star(spark):
+    """Without late rows, one load and two loads agree once keys are translated back."""
+    from starloom.operators.star import attach_natural_keys
+    from starloom.plans.refresh import initial_load
+
+    on_time = RUN1 + RUN2[:2]
+    once = fresh_warehouse(spark, "once")
+    one = initial_load(_source(spark, on_time), once)
+    twice = fresh_warehouse(spark, "twice")
+    refresh_star(_source(spark, RUN1), twice)
+    refresh_star(_source(spark, on_time), twice, fact_mode="rebuild")
+
+    a = attach_natural_keys(read_fact(once), one.dims)
+    b = attach_natural_keys(read_fact(twice), read_dims(twice))
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    for wh in (once, twice):
+        fact, dims = read_fact(wh), read_dims(wh)
+        for name, col in (("branch", "dim_branch_key"), ("dealer", "dim_dealer_key"),
+                          ("model", "dim_model_key"), ("date", "dim_date_key")):
+            keys = dims[name].select(F.col(col).alias("k"))
+            unresolved = fact.where(F.col(col).isNotNull()).join(keys, fact[col] == keys["k"], "left_anti")
+            assert unresolved.count() == 0
