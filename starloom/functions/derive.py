@@ -35,19 +35,22 @@ def conform_types(df, schema: T.StructType, strict: bool = True):
 
     Integral targets are reached through a decimal, so fractions are truncated
     toward zero. With ``strict`` a value that does not convert raises an error
-    when the plan runs; otherwise it becomes NULL.
+    when the plan runs, whatever the session's ANSI setting; otherwise it
+    becomes NULL.
     """
     out = []
     for field in schema.fields:
-        c = F.col(field.name)
+        src = F.col(field.name)
         if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            if strict:
-                c = c.cast(T.DecimalType(38, 10)).cast(field.dataType)
-            else:
-                c = c.try_cast(T.DecimalType(38, 10)).try_cast(field.dataType)
+            converted = src.try_cast(T.DecimalType(38, 10)).try_cast(field.dataType)
         else:
-            c = c.cast(field.dataType) if strict else c.try_cast(field.dataType)
-        out.append(c.alias(field.name))
+            converted = src.try_cast(field.dataType)
+        if strict:
+            converted = F.when(src.isNotNull() & converted.isNull(),
+                               F.raise_error(F.concat(F.lit(f"cannot convert {field.name}: "),
+                                                      src.cast(T.StringType())))
+                               ).otherwise(converted).cast(field.dataType)
+        out.append(converted.alias(field.name))
     return df.select(*out)
 
 
