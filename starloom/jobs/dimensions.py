@@ -71,7 +71,7 @@ def check_dim_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_initial_dims(spark: SparkSession, silver: DataFrame, wh=None) -> dict[str, DataFrame]:
     """All four dimensions from scratch over ``silver``, keys dense from 1 in key order."""
-    built = upsert_dimensions({s.name: empty_dimension(spark, s) for s in DIMENSIONS}, stacked_members(silver))
+    built = upsert_dimensions(None, stacked_members(silver))
     if wh is None:
         return built
     return {s.name: wh.replace("gold", s.table, built[s.name]) for s in DIMENSIONS}

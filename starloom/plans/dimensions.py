@@ -101,14 +101,22 @@ def _kept(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFr
                           sk))
 
 
-def upsert_dimensions(stored: dict[str, DataFrame], incoming: DataFrame, specs=DIMENSIONS) -> dict[str, DataFrame]:
+def upsert_dimensions(stored: dict[str, DataFrame] | None, incoming: DataFrame,
+                      specs=DIMENSIONS) -> dict[str, DataFrame]:
     """:func:`upsert_dimension` for several dimensions at once.
 
     ``incoming`` is :func:`stacked_members` output. It is checkpointed first,
     so the key numbering and every dimension's update read it without going
-    back to silver; all new members are numbered in one pass.
+    back to silver; all new members are numbered in one pass. ``stored`` of
+    None builds the dimensions from scratch: no stored keys to check, keys
+    start at 1.
     """
-    starts = check_all(stored, specs)
+    if stored is None:
+        spark = incoming.sparkSession
+        stored = {s.name: empty_dimension(spark, s) for s in specs}
+        starts = {s.name: 1 for s in specs}
+    else:
+        starts = check_all(stored, specs)
     incoming = incoming.checkpoint(eager=True)
     new = []
     for s in specs:

@@ -72,7 +72,10 @@ def extract(source: DataFrame, lo: str | None, hi: str | None) -> DataFrame:
 
 def upsert_dims(wh: Warehouse, silver_batch: DataFrame) -> dict[str, DataFrame]:
     """Upsert all four stored dimensions from one silver batch and store them."""
-    stored = {s.name: wh.read("gold", s.table, s.schema) for s in DIMENSIONS}
+    if any(wh.exists("gold", s.table) for s in DIMENSIONS):
+        stored = {s.name: wh.read("gold", s.table, s.schema) for s in DIMENSIONS}
+    else:
+        stored = None
     upserted = upsert_dimensions(stored, stacked_members(silver_batch, DIMENSIONS), DIMENSIONS)
     return {s.name: wh.replace("gold", s.table, upserted[s.name]) for s in DIMENSIONS}
 
