@@ -13,7 +13,7 @@ from starloom.jobs.common import (
 )
 from starloom.operators.keys import next_key_frame
 from starloom.plans.dimensions import (
-    empty_dimension, incoming_members, key_findings, members_union, name_changes, upsert_dimension,
+    incoming_members, key_findings, members_union, name_changes, upsert_dimension,
     stacked_members, upsert_dimensions,
 )
 from starloom.schema import BRANCH, DATE, DEALER, DIMENSIONS, MODEL, DimensionSpec
