@@ -73,7 +73,7 @@ def two_runs(spark: SparkSession, folder: str, fact_mode: str, label: str):
     lo = marks.current_mark(control, SOURCE_NAME).first()["last_load"]
     t1 = marks.mark_recorded_at(control, lo, SOURCE_NAME)
     wh = fresh_warehouse(spark, label)
-    first = initial_load(snapshot_at(source, t1) if t1 is not None else source.limit(0), wh)
+    first = initial_load(snapshot_at(source, t1) if t1 is not None else source.where(F.lit(False)), wh)
     second = refresh_star(source, wh, fact_mode=fact_mode)
     return wh, first, second
 

@@ -26,9 +26,9 @@ def check_unambiguous(target: DataFrame, source: DataFrame, keys: list[str]) ->
     """Raise :class:`AmbiguousMergeError` when a target row matches several source rows."""
     dup = (source.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
                  .groupBy(*keys).count().where(F.col("count") > 1).drop("count"))
-    clash = dup.join(target.select(*keys).distinct(), keys, "left_semi").limit(1).collect()
-    if clash:
-        raise AmbiguousMergeError(f"target rows match several source rows, e.g. {clash[0].asDict()}")
+    clash = dup.join(target.select(*keys).distinct(), keys, "left_semi").first()
+    if clash is not None:
+        raise AmbiguousMergeError(f"target rows match several source rows, e.g. {clash.asDict()}")
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool = True) -> DataFrame:

@@ -51,8 +51,8 @@ def check_all(stored: dict[str, DataFrame], specs) -> dict[str, int]:
         r = rows[s.name]
         if r["n"] != r["d"]:
             dup = (stored[s.name].where(F.col(s.natural_key).isNotNull())
-                   .groupBy(s.natural_key).count().where(F.col("count") > 1).limit(1).collect())
-            raise DimensionKeyError(f"{s.table}: natural key {dup[0][0]!r} is stored {dup[0][1]} times")
+                   .groupBy(s.natural_key).count().where(F.col("count") > 1).first())
+            raise DimensionKeyError(f"{s.table}: natural key {dup[0]!r} is stored {dup[1]} times")
     return {s.name: int(rows[s.name]["m"]) + 1 for s in specs}
 
 
