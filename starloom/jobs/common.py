@@ -6,8 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.cursor import max_cursor
-from starloom.plans.marks import current_mark
+from starloom.plans.marks import capture_bounds
 from starloom.plans.refresh import extract
 from starloom.plans.silver import silver_rows
 from starloom.schema import SALES_COLUMNS
@@ -25,9 +24,7 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 def bounds(spark: SparkSession, folder: str) -> tuple[str | None, str | None]:
     """The stored mark and the source maximum, each captured once."""
-    lo = current_mark(read_control(spark, folder), SOURCE_NAME).first()["last_load"]
-    hi = max_cursor(read_source(spark, folder)).first()["max_date"]
-    return lo, hi
+    return capture_bounds(read_source(spark, folder), read_control(spark, folder), SOURCE_NAME)
 
 
 def current_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, str | None, str | None]:

@@ -33,12 +33,15 @@ def capture_bounds(source: DataFrame, control: DataFrame, source_name: str = "ca
                    cursor: str = "Date_ID") -> tuple[str | None, str | None]:
     """Read the mark and the source maximum once, as literals for this run.
 
-    Collecting them fixes the bounds: a lazy ``max`` would be re-evaluated
-    and could take rows inserted while the run is going.
+    Both single-row aggregates are answered by one Spark job (a union of the
+    two). Collecting them fixes the bounds: a lazy ``max`` would be
+    re-evaluated and could take rows inserted while the run is going.
     """
-    lo = current_mark(control, source_name).first()["last_load"]
-    hi = max_cursor(source, cursor).first()["max_date"]
-    return lo, hi
+    both = (current_mark(control, source_name).select(F.lit("lo").alias("bound"), F.col("last_load").alias("value"))
+            .unionByName(max_cursor(source, cursor).select(F.lit("hi").alias("bound"),
+                                                           F.col("max_date").cast(T.StringType()).alias("value"))))
+    got = {r["bound"]: r["value"] for r in both.collect()}
+    return got.get("lo"), got.get("hi")
 
 
 def mark_row(spark, source_name: str, hi: str, recorded_at) -> DataFrame:

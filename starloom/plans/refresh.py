@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.operators.cursor import cursor_range, max_cursor
 from starloom.plans.dimensions import stacked_members, upsert_dimensions
 from starloom.plans.fact import merge_fact, resolve_fact, rows_not_in
-from starloom.plans.marks import advance_needed, current_mark, mark_row
+from starloom.plans.marks import advance_needed, capture_bounds, current_mark, mark_row
 from starloom.plans.silver import batch_id, silver_rows
 from starloom.schema import (
     CONTROL_SCHEMA, CURSOR, DIMENSIONS, FACT_SCHEMA, SALES_COLUMNS, SILVER_SCHEMA,
@@ -93,10 +93,11 @@ def refresh_star(source: DataFrame, wh: Warehouse, source_name: str = "car_sales
     """
     spark = source.sparkSession
     wh.ensure_layers()
-    lo = current_mark(read_marks(wh), source_name).first()["last_load"]
     hi_given = hi is not None
-    if not hi_given:
-        hi = max_cursor(source, CURSOR).first()["max_date"]
+    if hi_given:
+        lo = current_mark(read_marks(wh), source_name).first()["last_load"]
+    else:
+        lo, hi = capture_bounds(source, read_marks(wh), source_name, CURSOR)
     if not advance_needed(lo, hi):
         return RunResult(lo, hi, None, spark.createDataFrame([], FACT_SCHEMA))
     recorded_at = recorded_at or _dt.datetime.now(_dt.timezone.utc)
