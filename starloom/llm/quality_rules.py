@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import settled
-from starloom.llm.words import MIX, WordCodes
+from starloom.llm.words import MIX, WordCodes, slices
 
 SYMBOLS = b"#*$%&|<>"
 _NOT_COUNTED = bytes(range(0x80, 0xC0)) + b" \t\n\r\x0b\x0c"  # continuation bytes and white space
@@ -129,7 +129,7 @@ def _measured(docs: DataFrame, id_column: str, text_column: str, stratum_column:
                         ("base_failed", pa.bool_())])
 
     def measure(batches):
-        for batch in batches:
+        for batch in slices(batches):
             counts = text_counts(batch.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *(pa.array(counts[c]) for c in COUNTS),
@@ -196,7 +196,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, **limits) -> DataFra
                                     "doc_id", "text", "lang"), labels, **limits)
 
     def passing(batches):
-        for batch in batches:
+        for batch in slices(batches):
             names = batch.schema.names
             counts = text_counts(batch.column(names.index("text")).cast(pa.binary()).to_pylist())
             kept = ~base_failed(counts)
