@@ -58,20 +58,20 @@ def banded_distance(item: bytes, region: bytes, most: int) -> tuple[int, int] |
     None if more than ``most``. The occurrence starts within the first
     ``2 * most + 1`` places of the region, so only a band of diagonals is filled.
     """
-    width = 4 * most + 1
     far = len(item) + 1
     text = np.frombuffer(region, np.uint8)
-    steps = np.arange(width)
-    row = np.where(steps <= 2 * most, 0, far)  # row[k]: the item's first i bytes end before region[i + k]
+    steps = np.arange(4 * most + 1)
+    # row[k]: cost of the item's first i bytes, ending before region[i + k - most]
+    row = np.where((steps >= most) & (steps <= 3 * most), 0, far)
     for i, byte in enumerate(item):
-        at = i + steps
-        same = np.full(width, False)
-        inside = at < len(text)
+        at = i + steps - most
+        inside = (at >= 0) & (at < len(text))
+        same = np.zeros(len(steps), bool)
         same[inside] = text[at[inside]] == byte
         now = np.minimum(np.where(inside, row + ~same, far), np.append(row[1:], far) + 1)
         row = np.minimum.accumulate(now - steps) + steps
     best = int(np.argmin(row))
-    return (int(row[best]), min(len(item) + best, len(region))) if row[best] <= most else None
+    return (int(row[best]), min(len(item) + best - most, len(region))) if row[best] <= most else None
 
 
 class ItemIndex:
