@@ -12,13 +12,13 @@ from starloom.jobs.common import (
 )
 from starloom.operators.star import attach_natural_keys
 from starloom.plans import marks
-from starloom.plans.fact import resolve_fact, unresolved_keys
+from starloom.plans.fact import fact_grain, resolve_fact, unresolved_keys
 from starloom.plans.refresh import (
     StopRun, initial_load, read_fact, refresh_star, seed_state, upsert_dims,
 )
 from starloom.plans.replay import replay
-from starloom.plans.reports import revenue_by_branch_model, revenue_by_date, revenue_by_dealer
-from starloom.schema import DIMENSIONS
+from starloom.plans.reports import monthly_trend, revenue_by_branch_model, revenue_by_date, revenue_by_dealer, sales_cube
+from starloom.schema import DIMENSIONS, FACT_KEYS
 from starloom.sources.tables import read_control, read_dimension, read_source, snapshot_at
 
 
@@ -135,6 +135,29 @@ def fact_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return run.fact.agg(F.count(F.lit(1)).cast(T.LongType()).alias("fact_rows"))
 
 
+def fact_grain_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact that merge loads keep summed to its keys, beside the sums of a rebuilt fact."""
+    merged = read_fact(two_runs(spark, folder, "merge", "grain_merge")[0]).select(*FACT_KEYS, "Revenue", "Units_Sold", "revenue_per_unit")
+    rebuilt = fact_grain(read_fact(two_runs(spark, folder, "rebuild", "grain_rebuild")[0])).select(
+        *FACT_KEYS, F.col("Revenue").alias("rebuilt_revenue"), F.col("Units_Sold").alias("rebuilt_units"))
+    # Both sides have each combination once, NULLs included, so a grouped union pairs them.
+    both = merged.unionByName(rebuilt, allowMissingColumns=True)
+    return both.groupBy("dim_date_key", "dim_branch_key", "dim_dealer_key", "dim_model_key").agg(
+        *[F.max(c).alias(c) for c in ("Revenue", "Units_Sold", "revenue_per_unit", "rebuilt_revenue", "rebuilt_units")])
+
+
+def star_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """All subtotals of revenue and units by branch, dealer and model name on the first-load star."""
+    run = _initial_star(spark, folder, "cube")
+    return sales_cube(run.fact, run.dims)
+
+
+def branch_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue and units per branch with running totals and growth on the year before."""
+    run = _initial_star(spark, folder, "trend")
+    return monthly_trend(run.silver, run.dims["branch"])
+
+
 def star_revenue_by_branch_model(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and units by branch name and model name on the first-load star."""
     run = _initial_star(spark, folder, "report")
@@ -195,6 +218,27 @@ SELECT f.dim_date_key, d.Date_ID, CAST(sum(f.Revenue) AS BIGINT) AS total_revenu
 FROM fact f LEFT JOIN d_date d ON f.dim_date_key = d.dim_date_key
 GROUP BY f.dim_date_key, d.Date_ID"""
 
+_NAMED_FACT_SQL = """SELECT f.Revenue, f.Units_Sold, b.BranchName, de.DealerName, m.model_name
+FROM fact f LEFT JOIN d_branch b ON f.dim_branch_key = b.dim_branch_key
+LEFT JOIN d_dealer de ON f.dim_dealer_key = de.dim_dealer_key LEFT JOIN d_model m ON f.dim_model_key = m.dim_model_key"""
+
+STAR_SALES_CUBE_SQL = f"""WITH {INITIAL_STAR_SQL}, named AS ({_NAMED_FACT_SQL})
+SELECT grouping(BranchName) = 0 AS by_branch, grouping(DealerName) = 0 AS by_dealer, grouping(model_name) = 0 AS by_model,
+       BranchName, DealerName, model_name, CAST(sum(Revenue) AS BIGINT) AS total_revenue,
+       CAST(sum(Units_Sold) AS BIGINT) AS total_units, count(*) AS fact_rows
+FROM named GROUP BY CUBE (BranchName, DealerName, model_name)"""
+
+BRANCH_MONTHLY_TREND_SQL = f"""WITH {INITIAL_STAR_SQL},
+months AS (SELECT Branch_ID, Year, Month, CAST(sum(Revenue) AS BIGINT) AS revenue, CAST(sum(Units_Sold) AS BIGINT) AS units
+           FROM silver WHERE Branch_ID IS NOT NULL AND Year IS NOT NULL AND Month IS NOT NULL GROUP BY ALL)
+SELECT m.Branch_ID, m.Year, m.Month, b.BranchName, m.revenue, m.units,
+       (SELECT CAST(sum(e.revenue) AS BIGINT) FROM months e
+        WHERE e.Branch_ID = m.Branch_ID AND e.Year = m.Year AND e.Month <= m.Month) AS revenue_to_date,
+       p.revenue AS revenue_year_before,
+       CAST(m.revenue - p.revenue AS DOUBLE) / CAST(nullif(p.revenue, 0) AS DOUBLE) AS growth
+FROM months m LEFT JOIN months p ON p.Branch_ID = m.Branch_ID AND p.Year = m.Year - 1 AND p.Month = m.Month
+LEFT JOIN d_branch b ON b.Branch_ID = m.Branch_ID"""
+
 TWO_RUNS_SQL = f"""mk AS (SELECT max(last_load) AS lo FROM load_marks WHERE source_name = 'car_sales'),
 t1 AS (SELECT min(recorded_at) AS t1 FROM load_marks, mk WHERE source_name = 'car_sales' AND last_load = mk.lo),
 run1 AS (SELECT car_sales.* FROM car_sales, t1 WHERE loaded_at <= t1.t1),

@@ -7,60 +7,38 @@ from pyspark.sql import functions as F
 
 from starloom.schema import DIMENSIONS, FACT_COLUMNS, MEASURES, DimensionSpec
 
-# Explicit broadcasts are limited to this many rows; larger sides are joined
-# by shuffle, where adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
-
-    The count is one aggregate job; on a table read from Parquet it is
-    answered from file metadata.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def join_key_lookup(rows: DataFrame, dim: DataFrame, spec: DimensionSpec,
-                    broadcast_limit: int | None = None) -> DataFrame:
+def join_key_lookup(rows: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Left equi-join that adds ``spec.surrogate_key`` by exact natural-key match.
 
     A row is never dropped; a NULL or unknown natural key gives a NULL key.
-    By default the planner picks the join: a dimension read from Parquet has
-    an exact size estimate, so it is broadcast only under
+    The planner picks the join: a dimension read from Parquet has an exact
+    size estimate, so it is broadcast only under
     ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at run time by
-    adaptive execution) and shuffled otherwise. ``broadcast_limit`` forces a
-    row-count check instead.
+    adaptive execution) and shuffled otherwise.
     """
     lookup = dim.where(F.col(spec.natural_key).isNotNull()).select(
         F.col(spec.natural_key).alias("_nk"), F.col(spec.surrogate_key))
-    if broadcast_limit is not None:
-        lookup = broadcast_if_small(lookup, broadcast_limit)
     return (rows.join(lookup, rows[spec.natural_key] == lookup["_nk"], "left").drop("_nk"))
 
 
 def join_star_keys(silver: DataFrame, dims: dict[str, DataFrame],
-                   specs: tuple[DimensionSpec, ...] = DIMENSIONS,
-                   broadcast_limit: int | None = None) -> DataFrame:
+                   specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> DataFrame:
     """Swap the natural keys of ``silver`` for surrogate keys, one left join per dimension.
 
     Returns the fact columns: the measures and one key per dimension.
     """
     out = silver.select(*MEASURES, *[s.natural_key for s in specs])
     for spec in specs:
-        out = join_key_lookup(out, dims[spec.name], spec, broadcast_limit)
+        out = join_key_lookup(out, dims[spec.name], spec)
     return out.select(*FACT_COLUMNS)
 
 
 def attach_natural_keys(fact: DataFrame, dims: dict[str, DataFrame],
-                        specs: tuple[DimensionSpec, ...] = DIMENSIONS,
-                        broadcast_limit: int | None = None) -> DataFrame:
+                        specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> DataFrame:
     """Replace each surrogate key of ``fact`` by its member's natural key."""
     out = fact
     for spec in specs:
         lookup = dims[spec.name].select(F.col(spec.surrogate_key).alias("_sk"), F.col(spec.natural_key))
-        if broadcast_limit is not None:
-            lookup = broadcast_if_small(lookup, broadcast_limit)
         out = out.join(lookup, out[spec.surrogate_key] == lookup["_sk"], "left").drop("_sk", spec.surrogate_key)
     return out.select(*MEASURES, *[s.natural_key for s in specs])

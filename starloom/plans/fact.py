@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from starloom.functions.derive import derive_ratio
 from starloom.operators.dedup import dedup_rows
-from starloom.operators.merge import merge_upsert
 from starloom.operators.star import join_star_keys
 from starloom.schema import DIMENSIONS, FACT_COLUMNS, FACT_KEYS
 
@@ -64,10 +63,15 @@ def fact_grain(fact: DataFrame) -> DataFrame:
 def merge_fact(target: DataFrame, batch_fact: DataFrame) -> DataFrame:
     """Upsert the batch into the fact on its four keys, both at that grain.
 
-    Matched key combinations take the batch's measures (replaced, not
-    added); the rest are inserted; a row with a NULL key never matches.
+    Matched key combinations take the batch's measures (replaced, not added);
+    the rest are inserted. An incremental batch brings new dates only, so
+    what it matches was written by an earlier attempt at the same batch: NULL
+    keys are equal here, and a rerun replaces those rows, too.
     """
-    return merge_upsert(fact_grain(target), fact_grain(batch_fact), FACT_KEYS)
+    batch = fact_grain(batch_fact)
+    grain = fact_grain(target)
+    same = reduce(lambda a, b: a & b, [grain[k].eqNullSafe(batch[k]) for k in FACT_KEYS])
+    return grain.join(batch, same, "left_anti").unionByName(batch)
 
 
 def unresolved_keys(fact: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ The history is small once aggregated (one row per branch and month), so the
 per-branch model runs as ordinary grouped aggregates and windows over those
 monthly rows; no sale-level group ever lands whole in one task.
 
-Model: the mean of a least-squares trend line over the trailing twelve
-months, extrapolated one month ahead, and the mean of the last three months,
-floored at zero. Months without sales count as zero.
+Model: a least-squares trend line over a branch's whole history, times the
+share by which all branches together are above or below their trends in the
+calendar month that follows. The yearly pattern is common to the branches, as a
+single branch has few years to learn it from. Months without sales count as zero.
 """
 
 from __future__ import annotations
@@ -14,10 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
-
-TREND_MONTHS = 12
-LEVEL_MONTHS = 3
 
 
 def monthly_units(silver: DataFrame) -> DataFrame:
@@ -42,24 +39,18 @@ def monthly_units(silver: DataFrame) -> DataFrame:
 
 def forecast_next_month(monthly: DataFrame) -> DataFrame:
     """One row per branch: the forecast for the month after the latest month."""
-    w = Window.partitionBy("Branch_ID").orderBy(F.col("month_index").desc())
-    ranked = monthly.withColumn("age", F.row_number().over(w) - 1)
-    recent = ranked.where(F.col("age") < TREND_MONTHS)
-    fitted = recent.groupBy("Branch_ID").agg(
-        F.max("month_index").alias("last_month"),
-        F.regr_slope("units", "month_index").alias("slope"),
-        F.regr_intercept("units", "month_index").alias("intercept"),
-        F.avg(F.when(F.col("age") < LEVEL_MONTHS, F.col("units"))).alias("level"),
-        F.max(F.when(F.col("age") == 0, F.col("units"))).alias("last_month_units"),
-    )
-    history = monthly.groupBy("Branch_ID").agg(F.count(F.lit(1)).cast(T.LongType()).alias("history_months"))
+    month = F.col("month_index")
+    fitted = monthly.groupBy("Branch_ID").agg(
+        F.max(month).alias("last_month"), F.count(F.lit(1)).cast(T.LongType()).alias("history_months"),
+        F.coalesce(F.regr_slope("units", "month_index"), F.lit(0.0)).alias("slope"),
+        F.avg("units").alias("mean"), F.avg(month).alias("middle"),
+        F.max_by("units", month).cast(T.LongType()).alias("last_month_units"))
+    trend = lambda at: F.greatest(F.lit(0.0), F.col("mean") + F.col("slope") * (at - F.col("middle")))
+    seasons = (monthly.join(fitted, "Branch_ID").groupBy((month % 12).alias("season"))
+               .agg((F.sum("units") / F.sum(trend(month))).alias("factor")))
     nxt = F.col("last_month") + 1
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * nxt, F.col("level"))
-    forecast = F.greatest(F.lit(0.0), (trend + F.col("level")) / 2)
-    return (fitted.join(history, "Branch_ID")
-                  .select("Branch_ID",
-                          (F.floor(nxt / 12)).cast(T.IntegerType()).alias("forecast_year"),
+    return (fitted.withColumn("season", nxt % 12).join(seasons, "season", "left")
+                  .select("Branch_ID", F.floor(nxt / 12).cast(T.IntegerType()).alias("forecast_year"),
                           (nxt % 12 + 1).cast(T.IntegerType()).alias("forecast_month"),
-                          forecast.cast(T.DoubleType()).alias("units_forecast"),
-                          "history_months",
-                          F.col("last_month_units").cast(T.LongType()).alias("last_month_units")))
+                          (trend(nxt) * F.coalesce("factor", F.lit(1.0))).alias("units_forecast"),
+                          "history_months", "last_month_units"))

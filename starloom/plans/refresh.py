@@ -27,6 +27,7 @@ from starloom.sources.store import Warehouse
 
 SILVER_TABLE = "car_sales"
 BRONZE_TABLE = "car_sales"
+FACT_BATCH_TABLE = "fact_batch"
 FACT_TABLE = "fact_sales"
 CONTROL_TABLE = "load_marks"
 BATCH_COLUMN = "batch"
@@ -119,7 +120,8 @@ def refresh_star(source: DataFrame, wh: Warehouse, source_name: str = "car_sales
     dims = upsert_dims(wh, silver_batch)
     _maybe_stop(stop_after, "dimensions")
 
-    batch_fact = resolve_fact(silver_batch, dims)
+    # Joined and deduplicated once; the load and the caller read the stored batch.
+    batch_fact = wh.replace("bronze", FACT_BATCH_TABLE, resolve_fact(silver_batch, dims))
     stored = read_fact(wh)
     if fact_mode == "append":
         if wh.exists("gold", FACT_TABLE):
@@ -143,10 +145,15 @@ def initial_load(source: DataFrame, wh: Warehouse, source_name: str = "car_sales
     """First run with no stored state: silver, dimensions and fact from the whole source.
 
     The fact is written once, already deduplicated, and the mark (the
-    greatest cursor) is recorded last.
+    greatest cursor) is recorded last. A warehouse that holds a mark of the
+    source or later batches is refused, since their rows would be loaded twice; a
+    first load that stopped can be repeated.
     """
     spark = source.sparkSession
     wh.ensure_layers()
+    if (current_mark(read_marks(wh), source_name).first()["last_load"] is not None
+            or set(wh.partition_values("silver", SILVER_TABLE, BATCH_COLUMN)) - {batch_id(None)}):
+        raise ValueError(f"{wh.root} already holds loads of {source_name}; use refresh_star")
     hi = max_cursor(source, CURSOR).first()["max_date"]
     recorded_at = recorded_at or _dt.datetime.now(_dt.timezone.utc)
     batch = batch_id(None)

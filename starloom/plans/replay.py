@@ -27,7 +27,6 @@ from starloom.functions.derive import derive_prefix, derive_ratio, latest_value
 from starloom.operators.cursor import max_cursor
 from starloom.operators.dedup import dedup_rows
 from starloom.operators.keys import assign_dense_keys
-from starloom.operators.star import broadcast_if_small
 from starloom.plans.silver import batch_id
 from starloom.schema import CONTROL_SCHEMA, DIMENSIONS, FACT_COLUMNS, SALES_COLUMNS
 
@@ -63,11 +62,9 @@ def run_table(spark, marks: list[tuple[str, _dt.datetime]], final_hi: str | None
 def assign_runs(source: DataFrame, runs: DataFrame) -> DataFrame:
     """Source rows with the ``run_no`` that extracts them; rows no run extracts are dropped."""
     dates = source.select("Date_ID").where(F.col("Date_ID").isNotNull()).distinct()
-    date_runs = dates.join(F.broadcast(runs),
+    date_runs = dates.join(runs,
                            (F.col("lo").isNull() | (F.col("Date_ID") > F.col("lo"))) & (F.col("Date_ID") <= F.col("hi")))
-    # One row per cursor value (a day): broadcast after a row-count check, so
-    # the source is joined without being shuffled by its cursor.
-    return (source.join(broadcast_if_small(date_runs), "Date_ID")
+    return (source.join(date_runs, "Date_ID")
                   .where(F.col("as_of").isNull() | (F.col("loaded_at") <= F.col("as_of")))
                   .select("run_no", "lo", *SALES_COLUMNS))
 

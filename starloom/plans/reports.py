@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from starloom.schema import BRANCH, DATE, DEALER, MODEL, DimensionSpec
 
@@ -43,11 +44,45 @@ def revenue_by_branch_model(fact: DataFrame, dims: dict[str, DataFrame]) -> Data
     """Revenue and units by branch name and model name; a NULL key or name is its own group."""
     b = _lookup(dims, BRANCH, ["BranchName"])
     m = _lookup(dims, MODEL, ["model_name"])
-    joined = (fact.join(b, fact["dim_branch_key"] == b["_branch_sk"], "left")
-                  .join(m, fact["dim_model_key"] == m["_model_sk"], "left"))
+    pairs = fact.groupBy("dim_branch_key", "dim_model_key").agg(F.sum("Revenue").alias("Revenue"), F.sum("Units_Sold").alias("Units_Sold"))
+    joined = (pairs.join(b, pairs["dim_branch_key"] == b["_branch_sk"], "left")
+                   .join(m, pairs["dim_model_key"] == m["_model_sk"], "left"))
     return joined.groupBy("BranchName", "model_name").agg(*_sums())
 
 
+def sales_cube(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Revenue, units and fact rows for every subset of branch, dealer and model name.
+
+    ``by_branch``, ``by_dealer`` and ``by_model`` tell a subtotal's NULL from a
+    missing name. The fact is summed per key combination before the names are joined.
+    """
+    names = {"branch": (BRANCH, "BranchName"), "dealer": (DEALER, "DealerName"), "model": (MODEL, "model_name")}
+    out = fact.groupBy(*[spec.surrogate_key for spec, _ in names.values()]).agg(
+        F.sum("Revenue").alias("Revenue"), F.sum("Units_Sold").alias("Units_Sold"), F.count(F.lit(1)).alias("n"))
+    for spec, name in names.values():
+        d = _lookup(dims, spec, [name])
+        out = out.join(d, out[spec.surrogate_key] == d[f"_{spec.name}_sk"], "left")
+    columns = [name for _, name in names.values()]
+    return out.cube(*columns).agg(*[(F.grouping(name) == 0).alias(f"by_{key}") for key, (_, name) in names.items()],
+                                  *_sums([F.sum("n").cast(T.LongType()).alias("fact_rows")])).select(
+        *[f"by_{key}" for key in names], *columns, "total_revenue", "total_units", "fact_rows")
+
+
+def monthly_trend(silver: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per branch and month: revenue, units, revenue of the year so far, and growth on the year before."""
+    months = (silver.where("Branch_ID is not null and Year is not null and Month is not null")
+              .groupBy("Branch_ID", "Year", "Month").agg(F.sum("Revenue").cast(T.LongType()).alias("revenue"),
+                                                         F.sum("Units_Sold").cast(T.LongType()).alias("units")))
+    year = Window.partitionBy("Branch_ID", "Year").orderBy("Month")
+    same_month = Window.partitionBy("Branch_ID", "Month").orderBy("Year").rangeBetween(-1, -1)
+    before = F.col("revenue_year_before")
+    return (months.withColumn("revenue_to_date", F.sum("revenue").over(year))
+            .withColumn("revenue_year_before", F.sum("revenue").over(same_month))
+            .withColumn("growth", (F.col("revenue") - before).cast("double") / F.nullif(before, F.lit(0)).cast("double"))
+            .join(branches.where("Branch_ID is not null").select("Branch_ID", "BranchName"), "Branch_ID", "left")
+            .select("Branch_ID", "Year", "Month", "BranchName", "revenue", "units", "revenue_to_date", "revenue_year_before", "growth"))
+
+
 def revenue_by_dealer(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Revenue, units and fact rows per dealer key, NULL key as one group.
 

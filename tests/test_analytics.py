@@ -1,8 +1,6 @@
-"""Estimates against exact answers, and the forecast against a pandas recomputation."""
+"""Estimates against exact answers, and the forecast on held-out months."""
 
 import numpy as np
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs import analytics
@@ -36,44 +34,17 @@ def test_quantile_ranks(spark, small):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (row["model_name"], q)
 
 
-def _pandas_forecast(silver: pd.DataFrame) -> dict:
-    s = silver.dropna(subset=["Branch_ID", "Year", "Month"]).copy()
-    s["m"] = s["Year"] * 12 + s["Month"] - 1
-    monthly = s.groupby(["Branch_ID", "m"])["Units_Sold"].sum(min_count=0).fillna(0)
-    last = int(s["m"].max())
-    out = {}
-    for b, series in monthly.groupby(level=0):
-        series = series.droplevel(0)
-        full = series.reindex(range(int(series.index.min()), last + 1), fill_value=0).astype(float)
-        recent = full.iloc[-12:]
-        x, y = recent.index.to_numpy(dtype=float), recent.to_numpy()
-        level = full.iloc[-3:].mean()
-        if len(x) > 1 and np.var(x) > 0:
-            slope, intercept = np.polyfit(x, y, 1)
-            trend = intercept + slope * (last + 1)
-        else:
-            trend = level
-        out[b] = max(0.0, (trend + level) / 2)
-    return out
-
-
-def test_forecast_matches_pandas(spark, small):
-    silver = whole_silver(spark, small)
-    got = {r.Branch_ID: r.units_forecast for r in analytics.forecast_monthly_units_by_branch(spark, small).collect()}
-    expected = _pandas_forecast(silver.toPandas())
-    assert set(got) == set(expected)
-    for b in got:
-        assert got[b] == pytest.approx(expected[b], rel=1e-6, abs=1e-6)
-
-
-def test_forecast_beats_zero_on_held_out_month(spark, data_dir):
-    silver = whole_silver(spark, f"{data_dir}/sf0.01")
-    monthly = monthly_units(silver)
-    last = monthly.agg(F.max("month_index")).first()[0]
-    history = monthly.where(F.col("month_index") < last)
-    pred = {r.Branch_ID: r.units_forecast for r in forecast_next_month(history).collect()}
-    actual = {r.Branch_ID: r.units for r in monthly.where(F.col("month_index") == last).collect()}
-    common = [b for b in pred if b in actual]
-    err = np.mean([abs(pred[b] - actual[b]) for b in common])
-    naive_zero = np.mean([abs(actual[b]) for b in common])
-    assert err < naive_zero
+def test_forecast_beats_repeating_a_month(spark, data_dir):
+    """Over six held-out months: better than last month's units, and than those a year before."""
+    monthly = monthly_units(whole_silver(spark, f"{data_dir}/sf0.01")).cache()
+    units = {(r.Branch_ID, r.month_index): r.units for r in monthly.collect()}
+    last = max(m for _, m in units)
+    errors = []
+    for month in range(last - 5, last + 1):
+        for r in forecast_next_month(monthly.where(F.col("month_index") < month)).collect():
+            actual, a_year_ago = units[r.Branch_ID, month], units.get((r.Branch_ID, month - 12))
+            assert r.forecast_year * 12 + r.forecast_month - 1 == month
+            if a_year_ago is not None:
+                errors.append([abs(x - actual) for x in (r.units_forecast, units[r.Branch_ID, month - 1], a_year_ago)])
+    ours, same_as_last, same_as_last_year = np.mean(errors, axis=0)
+    assert ours < same_as_last and ours < same_as_last_year
