@@ -113,7 +113,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     one by one; an empty table stays empty.
     """
     order = [F.col("length").desc(), F.col("doc_id"), F.col("piece")]
-    ranged = settled(pieces.repartitionByRange(*order).sortWithinPartitions(*order)).withColumn("part", F.spark_partition_id())
+    # Settled first: finding the ranges reads the pieces twice.
+    ranged = settled(settled(pieces).repartitionByRange(*order).sortWithinPartitions(*order)).withColumn("part", F.spark_partition_id())
     first_rank: dict[tuple[int, int], int] = {}
     counts: dict[int, int] = defaultdict(int)
     for row in sorted(ranged.groupBy("part", "length").count().collect()):
