@@ -1,9 +1,9 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
-Both tokenizer files used here split a text before a single space that stands
-between two other characters, whatever follows. Texts are cut there, each
-distinct piece is encoded once and kept, and the ids are put together again.
-The result equals encoding the whole text.
+Both tokenizer files used here split a text before a single space, whatever
+stands around it. Texts are cut there, each distinct piece is encoded once and kept,
+and the ids are put together again. The result equals encoding the whole text. Texts with longer white space are cut at single spaces between
+other characters only.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from starloom.llm.words import offsets
 
-_BESIDE_SPACE = re.compile(r" \s|\s ")
+_LONG_SPACE = re.compile(r" \s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _MOST_PIECES = 700_000  # kept in a worker; then they are encoded anew
 
@@ -35,6 +35,17 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _Pieces(dict):
+    """Code of each piece; lists the pieces that got one since ``fresh`` was emptied."""
+
+    fresh: list[str]
+
+    def __missing__(self, piece: str) -> int:
+        code = self[piece] = len(self)
+        self.fresh.append(piece)
+        return code
+
+
 class PieceEncoder:
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -50,41 +61,42 @@ class PieceEncoder:
         return _OF_WORKER[key]
 
     def _clear(self):
-        self._codes: dict[str, int] = {}
+        self._codes = _Pieces()
         self._ids = np.zeros(0, np.uint32)
-        self._ends = np.zeros(1, np.int64)
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encode_fresh(self, fresh: list[str]) -> None:
+        """Ids of new pieces. A piece without a space before it is marked by a leading NUL."""
+        new = [e.ids for e in self._tokenizer.encode_batch_fast(
+            [p[1:] if p[:1] == "\0" else " " + p for p in fresh], add_special_tokens=False)]
+        sizes = np.fromiter(map(len, new), np.int64, len(new))
+        self._starts = np.concatenate([self._starts, len(self._ids) + offsets(sizes)[:-1]])
+        self._sizes = np.concatenate([self._sizes, sizes])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum()))])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, end to end, and the number of ids of each text."""
         if len(self._codes) > _MOST_PIECES:
             self._clear()
-        codes, pieces, counts, fresh = self._codes, [], [], []
+        pieces, counts = [], []
         for text in texts:
             if not text:
                 counts.append(0)
                 continue
-            if _BESIDE_SPACE.search(text):
-                own = [p[1:] if i and p[0] == " " else "\0" + p for i, p in enumerate(_CUT.split(text))]
+            if _LONG_SPACE.search(text) or text[-1] == " ":
+                own = [p[1:] if i else p for i, p in enumerate(_CUT.split(text))]
             else:
                 own = text.split(" ")
-                own[0] = "\0" + own[0]  # marks a piece without a space before it
+            own[0] = "\0" + own[0]
             counts.append(len(own))
             pieces += own
-        found = np.fromiter((codes.get(p, -1) for p in pieces), np.int64, len(pieces))
-        for i in np.flatnonzero(found < 0):
-            piece = pieces[i]
-            code = codes.get(piece)
-            if code is None:
-                code = codes[piece] = len(codes)
-                fresh.append(piece[1:] if piece[:1] == "\0" else " " + piece)
-            found[i] = code
-        if fresh:
-            new = [e.ids for e in self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(new), np.uint32)])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(x) for x in new])])
-        starts, sizes = self._ends[found], self._ends[found + 1] - self._ends[found]
+        self._codes.fresh = []
+        found = np.fromiter(map(self._codes.__getitem__, pieces), np.int64, len(pieces))
+        if self._codes.fresh:
+            self._encode_fresh(self._codes.fresh)
+        sizes = self._sizes[found]
         at = offsets(sizes)
-        ids = self._ids[np.repeat(starts - at[:-1], sizes) + np.arange(at[-1])]
+        ids = self._ids[np.repeat(self._starts[found] - at[:-1], sizes) + np.arange(at[-1])]
         return ids, np.diff(at[offsets(np.array(counts, np.int64))])
 
 
