@@ -61,17 +61,18 @@ def assign_dense_keys(df: DataFrame, order_by: str, start, key: str, group: str
     for r in counts:
         by_part.setdefault(r["_part"], []).append((r["_grp"], r["n"]))
     done: dict[str, int] = {}
-    bases: dict[str, int] = {}
+    bases: list[tuple[int, str, int]] = []
     for part in sorted(by_part):
         before = 0
         for grp, cnt in sorted(by_part[part], key=lambda x: x[0].encode("utf-8")):
             first = starts[grp] if starts is not None else start
-            bases[f"{part}|{grp}"] = first + done.get(grp, 0) - before
+            bases.append((part, grp, first + done.get(grp, 0) - before))
             before += cnt
             done[grp] = done.get(grp, 0) + cnt
     if not bases:
         return ranged.withColumn(key, F.lit(None).cast(T.LongType())).drop("_grp")
-    lookup = F.create_map(*[x for k, v in bases.items() for x in (F.lit(k), F.lit(v).cast(T.LongType()))])
-    base = lookup[F.concat(F.col("_part").cast("string"), F.lit("|"), F.col("_grp"))]
+    # One row per partition and group, so small enough to broadcast.
+    offsets = df.sparkSession.createDataFrame(bases, "_part int, _grp string, _base long")
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast(T.LongType()), _PARTITION_SHIFT)
-    return placed.withColumn(key, (base + local).cast(T.LongType())).drop("_part", "_pos", "_grp")
+    return (placed.join(F.broadcast(offsets), ["_part", "_grp"])
+            .select(*df.columns, (F.col("_base") + local).alias(key)))
