@@ -1,10 +1,10 @@
-"""Cutting a plan's history through the shared checkpoint folder."""
+"""Cutting a plan's history through the shared folder of checkpoints."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.sources.store import work_root
+from starloom.sources.store import new_run_dir, work_root
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -15,3 +15,10 @@ def settled(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in the same folder and read back; smaller there, but in any order."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
