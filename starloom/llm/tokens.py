@@ -1,9 +1,12 @@
-"""Token ids of whole texts, with each distinct word encoded once per worker.
+"""Token ids of whole texts, with each distinct piece encoded once per worker.
 
 Both tokenizer files used here split a text before a single space, whatever
 stands around it. Texts are cut there, each distinct piece is encoded once and kept,
 and the ids are put together again. The result equals encoding the whole text. Texts with longer white space are cut at single spaces between
 other characters only.
+
+New pieces are cut once more, where a letter or digit meets punctuation or a line ends: words
+are often new only by what follows them. No token reaches over these places either.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -20,6 +24,9 @@ from starloom.llm.words import offsets
 
 _LONG_SPACE = re.compile(r" \s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+# Neither apostrophes, which can begin a token's own pattern, nor bars, which occur inside special tokens.
+_INNER_CUT = re.compile(r"(?<=[^\W_])(?=[\n!-&(-/:-@])|(?<=\S\n)(?=\S)")
+_BARE = "\ud800"  # marks pieces without a space before them; no valid text holds it
 _MOST_PIECES = 700_000  # kept in a worker; then they are encoded anew
 
 _OF_WORKER: dict[int, "PieceEncoder"] = {}
@@ -35,7 +42,7 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _Pieces(dict):
+class _Codes(dict):
     """Code of each piece; lists the pieces that got one since ``fresh`` was emptied."""
 
     fresh: list[str]
@@ -46,11 +53,39 @@ class _Pieces(dict):
         return code
 
 
+class _KnownPieces:
+    """Ids of the pieces seen so far; ``encode`` gives those of new ones, end to end, and their numbers."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self._encode = encode
+        self._clear()
+
+    def _clear(self):
+        self._codes = _Codes()
+        self._ids = np.zeros(0, np.uint32)
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._codes) > _MOST_PIECES:
+            self._clear()
+        self._codes.fresh = []
+        found = np.fromiter(map(self._codes.__getitem__, pieces), np.int64, len(pieces))
+        if self._codes.fresh:
+            ids, sizes = self._encode(self._codes.fresh)
+            self._starts = np.concatenate([self._starts, len(self._ids) + offsets(sizes)[:-1]])
+            self._sizes = np.concatenate([self._sizes, sizes])
+            self._ids = np.concatenate([self._ids, ids])
+        sizes = self._sizes[found]
+        at = offsets(sizes)
+        return self._ids[np.repeat(self._starts[found] - at[:-1], sizes) + np.arange(at[-1])], sizes
+
+
 class PieceEncoder:
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(content)
-        self._clear()
+        self._parts = _KnownPieces(self._encode_parts)
+        self._pieces = _KnownPieces(self._encode_pieces)
 
     @classmethod
     def of_worker(cls, content: str) -> "PieceEncoder":
@@ -60,24 +95,24 @@ class PieceEncoder:
             _OF_WORKER[key] = cls(content)
         return _OF_WORKER[key]
 
-    def _clear(self):
-        self._codes = _Pieces()
-        self._ids = np.zeros(0, np.uint32)
-        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _encode_fresh(self, fresh: list[str]) -> None:
-        """Ids of new pieces. A piece without a space before it is marked by a leading NUL."""
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids by the tokenizer. A part without a space before it begins with ``_BARE``."""
         new = [e.ids for e in self._tokenizer.encode_batch_fast(
-            [p[1:] if p[:1] == "\0" else " " + p for p in fresh], add_special_tokens=False)]
+            [p[1:] if p[:1] == _BARE else " " + p for p in parts], add_special_tokens=False)]
         sizes = np.fromiter(map(len, new), np.int64, len(new))
-        self._starts = np.concatenate([self._starts, len(self._ids) + offsets(sizes)[:-1]])
-        self._sizes = np.concatenate([self._sizes, sizes])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum()))])
+        return np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts, counts = [], []
+        for piece in pieces:
+            first, *others = _INNER_CUT.split(piece)
+            parts.append(first)
+            parts += [_BARE + p for p in others]
+            counts.append(len(others) + 1)
+        return _joined(*self._parts.look_up(parts), counts)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, end to end, and the number of ids of each text."""
-        if len(self._codes) > _MOST_PIECES:
-            self._clear()
         pieces, counts = [], []
         for text in texts:
             if not text:
@@ -87,17 +122,15 @@ class PieceEncoder:
                 own = [p[1:] if i else p for i, p in enumerate(_CUT.split(text))]
             else:
                 own = text.split(" ")
-            own[0] = "\0" + own[0]
+            own[0] = _BARE + own[0]
             counts.append(len(own))
             pieces += own
-        self._codes.fresh = []
-        found = np.fromiter(map(self._codes.__getitem__, pieces), np.int64, len(pieces))
-        if self._codes.fresh:
-            self._encode_fresh(self._codes.fresh)
-        sizes = self._sizes[found]
-        at = offsets(sizes)
-        ids = self._ids[np.repeat(self._starts[found] - at[:-1], sizes) + np.arange(at[-1])]
-        return ids, np.diff(at[offsets(np.array(counts, np.int64))])
+        return _joined(*self._pieces.look_up(pieces), counts)
+
+
+def _joined(ids: np.ndarray, sizes: np.ndarray, counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The same ids with the sizes of runs of ``counts`` pieces."""
+    return ids, np.diff(offsets(sizes)[offsets(np.array(counts, np.int64))])
 
 
 def encode_documents(encoder: PieceEncoder, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
