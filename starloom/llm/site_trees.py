@@ -2,23 +2,27 @@
 
 The pages of one host share a template: menus, notices and teasers stand at the same
 place with the same or similar content, the article's content differs from page
-to page. Their DOMs are merged into one tree whose nodes are the branches
-(sections, lists, tables and other containers, named by tag, class and id). For each branch
-the pages' contents and presentations (the tags below it) are counted, and the
-entropies of both, relative to all pages differing, give its importance.
-
-``keep`` of a page: the ``article`` or ``main`` elements if it has any, else its whole
-body; without elements that HTML or their names declare to be something else
-(navigation, forms, adverts, comments ...), and without branches of low importance. A host with few
-pages says little, so its importance is drawn towards that of the same branch over
-all hosts, and that towards 1: unknown branches stay.
+to page. Their whole DOMs are merged into one tree whose nodes are all elements that aren't
+part of a line (named by tag, class and id) and the texts in them.
+
+* For each element the pages' contents and presentations (the elements below it) are counted,
+  and the entropies of both, relative to all pages differing, give its importance. A host
+  with few pages says little, so its importance is drawn towards that of the same element over
+  all hosts, and that towards 1: unknown elements stay. Elements of low importance go.
+* A text goes if it stands in the same element on many of the host's pages, such as a line
+  on subscriptions between the paragraphs of every article.
+* What HTML or names declare to be something else (navigation, forms, adverts, comments ...),
+  and what stands outside ``article`` or ``main`` on pages that have them, is doubtful. It
+  varies between pages, too, so it stays only where it holds most of the text that varies
+  on the host, as in a form around whole pages.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -30,6 +34,8 @@ from starloom.sources.store import new_run_dir
 LEAST_IMPORTANCE = 0.5
 PRIOR_PAGES = 20
 CONTENT_WEIGHT = 0.75  # of the content's entropy; the rest is the presentation's
+REPEATED_PAGES, REPEATED_SHARE = 10, 0.2  # pages of a host from which on a text is its template's
+DOUBTFUL_SHARE = 0.75  # of the host's varying text, from which on a doubtful part stays
 
 # Elements without text of their own, and elements whose text isn't shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,7 +51,7 @@ OTHER_NAMES = frozenset("""ad ads advert adverts advertisement advertising spons
     subscription signup login search comment comments disqus reply replies respond reactions related recommended
     share sharing social widget hidden""".split())
 MAIN_TAGS = frozenset(("article", "main"))
-BRANCHES = frozenset("div section ul ol dl table center details".split())
+OUTSIDE = "outside"  # the doubtful part around article or main
 # An opening tag ends these open elements, up to the nearest of the second group.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -61,10 +67,18 @@ _PARTS = re.compile(r"[A-Za-z][a-z]*")
 class _Element:
     __slots__ = ("tag", "path", "other", "main")
 
-    def __init__(self, tag: str, path: str, other: bool, main: bool):
+    def __init__(self, tag: str, path: str, other: str, main: bool):
         self.tag, self.path, self.other, self.main = tag, path, other, main
 
 
+class Block(NamedTuple):
+    """A text, the elements it stands in from the outermost on, and the doubtful part it belongs to or ''."""
+
+    text: str
+    elements: tuple[str, ...]
+    doubtful: str
+
+
 def _declared_other(tag: str, names: list[str], main: bool) -> bool:
     if tag in OTHER_TAGS or tag == "header" and not main:
         return True
@@ -77,39 +91,46 @@ def _declared_other(tag: str, names: list[str], main: bool) -> bool:
     return False
 
 
-def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...], bool]]:
-    """(text, branches it stands in, whether inside article or main) of a page's blocks, in order.
+def page_blocks(html: str | None) -> list[Block]:
+    """All texts of a page, in order.
 
-    Parts declared to be something else are left out. Missing end tags are
-    supplied as browsers do; a page may break off anywhere.
+    Missing end tags are supplied as browsers do; a page may break off anywhere.
     """
-    stack = [_Element("", "", False, False)]
-    blocks: list[tuple[str, tuple[str, ...], bool]] = []
+    stack = [_Element("", "", "", False)]
+    found: list[tuple[Block, bool]] = []
     line: list[str] = []
+    apart: dict[str, list[str]] = {}  # texts of doubtful parts within the line
     at, html = 0, html or ""
 
+    def add(text: str):
+        (apart.setdefault(stack[-1].other, []) if stack[-1].tag == "span" and stack[-1].other else line).append(text)
+
     def flush():
-        text = " ".join(unescape("".join(line)).split())
+        elements = [e for e in stack if e.tag != "span"]
+        for other, parts in ((elements[-1].other, line), *apart.items()):
+            text = " ".join(unescape("".join(parts)).split())
+            if text:
+                paths = tuple(e.path for e in elements)
+                found.append((Block(text, paths if parts is line else (*paths, other), other), elements[-1].main))
         line.clear()
-        if text:
-            blocks.append((text, tuple(e.path for e in stack if e.tag in BRANCHES), stack[-1].main))
+        apart.clear()
 
     for token in _TOKEN.finditer(html):
-        if not stack[-1].other and token.start() > at:
-            line.append(html[at:token.start()])
+        if token.start() > at:
+            add(html[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not (tag == "span" and not token["end"] and _declared_other(tag, [
-                n for m in _NAMES.findall(token["rest"]) for n in "".join(m).split()], True)):
+        names = [n for m in _NAMES.findall(token["rest"]) for n in "".join(m).split()] if token["rest"] else []
+        if tag in INLINE and not (tag == "span" and not token["end"] and _declared_other(tag, names, True)):
             if tag == "span" and token["end"] and stack[-1].tag == "span":
                 stack.pop()
             elif tag == "span" and not token["end"] and any(e.tag == "span" for e in stack):
                 stack.append(_Element("span", stack[-1].path, stack[-1].other, stack[-1].main))
             continue
         if tag in VOID:
-            line.append(" ")
+            add(" ")
             continue
         if tag != "span":
             flush()
@@ -129,55 +150,63 @@ def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...], bool]]:
                 if stack[i].tag in ended:
                     del stack[i:]
         above = stack[-1]
-        names = [n for m in _NAMES.findall(token["rest"]) for n in "".join(m).split()]
-        main = above.main or tag in MAIN_TAGS
-        path = above.path
-        if tag in BRANCHES or tag in MAIN_TAGS:
-            path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "#", n) for n in names)])
+        path = above.path + "/" + ".".join([tag, *sorted(re.sub(r"\d+", "#", n) for n in names)])
         if not token["rest"].rstrip().endswith("/") or tag not in ("path", "g"):
-            stack.append(_Element(tag, path, above.other or _declared_other(tag, names, above.main), main))
-    if not stack[-1].other:
-        line.append(html[at:])
+            stack.append(_Element(tag, path, path if _declared_other(tag, names, above.main) else above.other, above.main or tag in MAIN_TAGS))
+    add(html[at:])
     flush()
-    if any(main for _, _, main in blocks):
-        blocks = [b for b in blocks if b[2]]
-    return blocks
+    if any(main and not block.doubtful for block, main in found):
+        return [block if main or block.doubtful else block._replace(doubtful=OUTSIDE) for block, main in found]
+    return [block for block, _ in found]
+
+
+@lru_cache(1 << 16)
+def _path_id(path: str) -> int:
+    return xxhash.xxh3_64_intdigest(path) >> 1
+
+
+def _text_id(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text, 1) >> 1
 
 
-def main_text(html: str | None, dropped: frozenset[str] = frozenset()) -> str:
-    """The page's text without blocks in any of the ``dropped`` branches."""
-    return " ".join(text for text, branches, _ in page_blocks(html) if dropped.isdisjoint(branches))
+def main_text(html: str | None, dropped: frozenset[int] = frozenset(), trusted: frozenset[int] = frozenset()) -> str:
+    """The page's text without ``dropped`` elements and texts, and without doubtful parts that aren't ``trusted``."""
+    return " ".join(b.text for b in page_blocks(html) if (not b.doubtful or _path_id(b.doubtful) in trusted) and not (
+        dropped and (any(_path_id(e) in dropped for e in b.elements) or _path_id(b.elements[-1]) ^ _text_id(b.text) in dropped)))
 
 
 def _host(url):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _branch_counts(batches):
-    """Pages per host, branch, content and presentation, counted within each batch."""
-    names = ["host", "branch", "content", "style", "pages"]
-    for batch in batches:
-        counts: Counter = Counter()
-        for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-            parts: dict[str, tuple[list[str], list[str]]] = {}
-            for text, branches, _ in page_blocks(html):
-                for i, branch in enumerate(branches):
-                    texts, styles = parts.setdefault(branch, ([], []))
-                    texts.append(text)
-                    styles.append(branches[-1][len(branch):])
-            for branch, (texts, styles) in parts.items():
-                counts[host, branch, xxhash.xxh3_64_intdigest("\n".join(texts)) >> 1,
-                       xxhash.xxh3_64_intdigest("\n".join(styles)) >> 1] += 1
-        rows = [(*key, n) for key, n in counts.items()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, [pa.string()] * 2 + [pa.int64()] * 3)], names=names)
-
-
-def _importance(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Weighted relative entropy of contents and presentations over the pages of each branch."""
+def _tree_rows(batches):
+    """Per page: each element's content and presentation, each text (``text`` isn't 0), and the length of each part's texts."""
+    names = ["host", "page", "node", "text", "content", "style", "part", "size"]
+    for whole in batches:
+        for start in range(0, whole.num_rows, 1000):
+            rows = []
+            for host, html, page in zip(*(c.to_pylist() for c in whole.slice(start, 1000).columns)):
+                elements: dict[int, tuple[list[int], list[int]]] = {}
+                texts: dict[tuple[int, int], tuple[int, int]] = {}
+                for text, paths, doubtful in page_blocks(html):
+                    own, ids = _text_id(text), [_path_id(p) for p in paths]
+                    for i in ids:
+                        contents, styles = elements.setdefault(i, ([], []))
+                        contents.append(own)
+                        styles.append(ids[-1])
+                    texts[ids[-1], ids[-1] ^ own] = _path_id(doubtful) if doubtful else 0, len(text)
+                # Hashes of tuples of numbers are the same in all processes.
+                rows += [(host, page, i, 0, hash(tuple(c)), hash(tuple(s)), 0, 0) for i, (c, s) in elements.items()]
+                rows += [(host, page, i, text, 0, 0, part, size) for (i, text), (part, size) in texts.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*rows) if rows else [[]] * 8, [pa.string()] + [pa.int64()] * 6 + [pa.int32()])], names=names)
+
+
+def _importance(elements: DataFrame, keys: list[str]) -> DataFrame:
+    """Weighted relative entropy of contents and presentations over the pages of each element."""
     def entropy(feature: str) -> DataFrame:
         n = F.col("n")
-        return (counts.groupBy(*keys, feature).agg(F.sum("pages").alias("n")).groupBy(*keys)
+        return (elements.groupBy(*keys, feature).agg(F.count("*").alias("n")).groupBy(*keys)
                 .agg(F.sum("n").alias("pages"), F.sum(n * F.log(n)).alias("s"))
                 .select(*keys, "pages", F.when(F.col("pages") > 1, 1 - F.col("s") / F.col("pages") / F.log("pages")).otherwise(1.0).alias(feature)))
 
@@ -185,18 +214,31 @@ def _importance(counts: DataFrame, keys: list[str]) -> DataFrame:
         *keys, "pages", (CONTENT_WEIGHT * F.col("content") + (1 - CONTENT_WEIGHT) * F.col("style")).alias("importance"))
 
 
-def low_branches(pages: DataFrame) -> DataFrame:
-    """``host, branches``: the branches of low importance, for hosts that have any."""
-    counts = pages.mapInArrow(_branch_counts, "host string, branch string, content long, style long, pages long")
-    counts = counts.groupBy("host", "branch", "content", "style").agg(F.sum("pages").alias("pages"))
+def site_verdicts(pages: DataFrame) -> DataFrame:
+    """``host, dropped, trusted``: elements and texts of low importance, and doubtful parts that stay, for hosts that have any."""
+    rows = pages.mapInArrow(_tree_rows, "host string, page long, node long, text long, content long, style long, part long, size int")
     path = new_run_dir(pages.sparkSession, "site-trees")
-    counts.write.parquet(path)
-    counts = pages.sparkSession.read.schema(counts.schema).parquet(path)
+    rows.write.parquet(path)
+    rows = pages.sparkSession.read.schema(rows.schema).parquet(path)
+    elements, texts = rows.where("text = 0"), rows.where("text != 0")
     drawn = lambda n, value, prior: (n * value + PRIOR_PAGES * prior) / (n + PRIOR_PAGES)
-    overall = _importance(counts, ["branch"]).select("branch", drawn(F.col("pages"), F.col("importance"), F.lit(1.0)).alias("prior"))
-    return (_importance(counts, ["host", "branch"]).join(overall, "branch")
-            .where(drawn(F.col("pages"), F.col("importance"), F.col("prior")) < LEAST_IMPORTANCE)
-            .groupBy("host").agg(F.collect_list("branch").alias("branches")))
+    overall = _importance(elements, ["node"]).select("node", drawn(F.col("pages"), F.col("importance"), F.lit(1.0)).alias("prior"))
+    own = _importance(elements, ["host", "node"])
+    low = own.join(overall, "node").where(drawn(F.col("pages"), F.col("importance"), F.col("prior")) < LEAST_IMPORTANCE)
+    # A text's uses, and its length if it varies between pages.
+    used = texts.groupBy("host", "node", "text", "part").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+    repeated = (used.groupBy("host", "node", "text").agg(F.sum("n").alias("n")).where(F.col("n") >= REPEATED_PAGES)
+                .join(own.select("host", "node", "pages"), ["host", "node"]).where(F.col("n") >= REPEATED_SHARE * F.col("pages")))
+    sizes = used.groupBy("host", "part").agg(F.sum("size").alias("size"))
+    totals = sizes.groupBy("host").agg(F.sum("size").alias("total")).join(
+        own.where(F.col("node") == _path_id("")).select("host", "pages"), "host")
+    trusted = sizes.where("part != 0").join(totals, "host").where(
+        drawn(F.col("pages"), F.col("size") / F.col("total"), F.lit(0.0)) >= DOUBTFUL_SHARE)
+    none = F.lit(None).cast("long")
+    return (low.select("host", F.col("node").alias("dropped"), none.alias("trusted"))
+            .unionByName(repeated.select("host", F.col("text").alias("dropped"), none.alias("trusted")))
+            .unionByName(trusted.select("host", none.alias("dropped"), F.col("part").alias("trusted")))
+            .groupBy("host").agg(F.collect_set("dropped").alias("dropped"), F.collect_set("trusted").alias("trusted")))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -207,18 +249,19 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     spark = pages.sparkSession
     pages = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
                          _host(F.col(url_column)).alias("host"), F.col(html_column).cast("string").alias("html"))
-    path = new_run_dir(spark, "low-branches")
-    low_branches(pages.select("host", "html")).write.parquet(path)
+    path = new_run_dir(spark, "site-verdicts")
+    site_verdicts(pages.select("host", "html", F.monotonically_increasing_id().alias("page"))).write.parquet(path)
     # Read from files, so that the planner knows its size and broadcasts it only if small.
-    low = spark.read.schema("host string, branches array<string>").parquet(path)
+    verdicts = spark.read.schema("host string, dropped array<long>, trusted array<long>").parquet(path)
 
     def run(batches):
         for batch in batches:
-            texts = [main_text(html, frozenset(dropped or ())) for html, dropped in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [main_text(html, frozenset(dropped or ()), frozenset(trusted or ()))
+                     for html, dropped, trusted in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     kind = dict(pages.dtypes)
-    return pages.join(low, "host", "left").select("page_id", "url", "html", "branches").mapInArrow(
+    return pages.join(verdicts, "host", "left").select("page_id", "url", "html", "dropped", "trusted").mapInArrow(
         run, f"page_id {kind['page_id']}, url {kind['url']}, text string")
 
 

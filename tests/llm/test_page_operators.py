@@ -23,6 +23,18 @@ def test_repeated_branches_of_a_site_are_dropped(spark):
     assert found == {99: "", 98: "", **{i: f"Title {i * 7} Text {i * 7} of its own" for i in range(60)}}
 
 
+def test_repeated_texts_and_elements_go_wherever_they_stand(spark):
+    page = ("<body><nav>Menu {0}</nav><article><h1>Title {0}</h1><p>Text {0} of its own<p>Subscribe to our letters"
+            "<p>More {0}<h4>Printed on paper</h4></article><footer>End {0}</footer>")
+    form = "<body><form id='page'><div>Menu</div><p>A text, number {0}, that is much longer than all of the menu around it and fills the page</p><nav>Menu {0}</nav></form>"
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(60)]
+    rows += [(100 + i, f"https://b.example/{i}", form.format(i)) for i in range(90)]
+    found = {r.page_id: r.text for r in site_trees.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Title {i} Text {i} of its own More {i}" for i in range(60)},
+                     **{100 + i: f"A text, number {i}, that is much longer than all of the menu around it and fills the page" for i in range(90)}}
+
+
 def test_archives_with_records_inside_payloads(spark, tmp_path):
     inner = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     rows = [(i, "http://a/WARC/1.0" if i % 7 == 0 else None,
