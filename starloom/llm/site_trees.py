@@ -15,6 +15,9 @@ part of a line (named by tag, class and id) and the texts in them.
   and what stands outside ``article`` or ``main`` on pages that have them, is doubtful. It
   varies between pages, too, so it stays only where it holds most of the text that varies
   on the host, as in a form around whole pages.
+
+Copies of a page would look like a template, so pages of a host with the same or nearly the same
+text outside doubtful parts count once: those whose least hash of three words in a row is equal.
 """
 
 from __future__ import annotations
@@ -179,16 +182,24 @@ def _host(url):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def _page_key(blocks: list[Block]) -> int:
+    """Equal for copies, and for two pages as likely as the share of their text that they have in common."""
+    words = " ".join([b.text for b in blocks if not b.doubtful] or [b.text for b in blocks]).split()
+    return min(map(xxhash.xxh3_64_intdigest, map(" ".join, zip(words, words[1:], words[2:]))), default=_text_id(" ".join(words))) >> 1
+
+
 def _tree_rows(batches):
     """Per page: each element's content and presentation, each text (``text`` isn't 0), and the length of each part's texts."""
     names = ["host", "page", "node", "text", "content", "style", "part", "size"]
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
             rows = []
-            for host, html, page in zip(*(c.to_pylist() for c in whole.slice(start, 1000).columns)):
+            for host, html in zip(*(c.to_pylist() for c in whole.slice(start, 1000).columns)):
+                blocks = page_blocks(html)
+                page = _page_key(blocks)
                 elements: dict[int, tuple[list[int], list[int]]] = {}
                 texts: dict[tuple[int, int], tuple[int, int]] = {}
-                for text, paths, doubtful in page_blocks(html):
+                for text, paths, doubtful in blocks:
                     own, ids = _text_id(text), [_path_id(p) for p in paths]
                     for i in ids:
                         contents, styles = elements.setdefault(i, ([], []))
@@ -217,6 +228,7 @@ def _importance(elements: DataFrame, keys: list[str]) -> DataFrame:
 def site_verdicts(pages: DataFrame) -> DataFrame:
     """``host, dropped, trusted``: elements and texts of low importance, and doubtful parts that stay, for hosts that have any."""
     rows = pages.mapInArrow(_tree_rows, "host string, page long, node long, text long, content long, style long, part long, size int")
+    rows = rows.groupBy("host", "page", "node", "text").agg(*(F.min(c).alias(c) for c in ("content", "style", "part", "size")))
     path = new_run_dir(pages.sparkSession, "site-trees")
     rows.write.parquet(path)
     rows = pages.sparkSession.read.schema(rows.schema).parquet(path)
@@ -250,7 +262,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     pages = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
                          _host(F.col(url_column)).alias("host"), F.col(html_column).cast("string").alias("html"))
     path = new_run_dir(spark, "site-verdicts")
-    site_verdicts(pages.select("host", "html", F.monotonically_increasing_id().alias("page"))).write.parquet(path)
+    site_verdicts(pages.select("host", "html")).write.parquet(path)
     # Read from files, so that the planner knows its size and broadcasts it only if small.
     verdicts = spark.read.schema("host string, dropped array<long>, trusted array<long>").parquet(path)
 

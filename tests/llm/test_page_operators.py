@@ -26,13 +26,25 @@ def test_repeated_branches_of_a_site_are_dropped(spark):
 def test_repeated_texts_and_elements_go_wherever_they_stand(spark):
     page = ("<body><nav>Menu {0}</nav><article><h1>Title {0}</h1><p>Text {0} of its own<p>Subscribe to our letters"
             "<p>More {0}<h4>Printed on paper</h4></article><footer>End {0}</footer>")
-    form = "<body><form id='page'><div>Menu</div><p>A text, number {0}, that is much longer than all of the menu around it and fills the page</p><nav>Menu {0}</nav></form>"
+    form = "<body><form id='page'><div>Menu</div><p>{1}</p><nav>Menu {0}</nav></form>"
+    story = lambda i: " ".join(f"word{i * 40 + j}" for j in range(40))
     rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(60)]
-    rows += [(100 + i, f"https://b.example/{i}", form.format(i)) for i in range(90)]
+    rows += [(100 + i, f"https://b.example/{i}", form.format(i, story(i))) for i in range(90)]
     found = {r.page_id: r.text for r in site_trees.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {**{i: f"Title {i} Text {i} of its own More {i}" for i in range(60)},
-                     **{100 + i: f"A text, number {i}, that is much longer than all of the menu around it and fills the page" for i in range(90)}}
+                     **{100 + i: story(i) for i in range(90)}}
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    # Invented texts; the copies differ in their adverts, and some in a word.
+    page = "<body><div class='ad'>Buy {0}</div><div class='story'><h1>{1}</h1><p>{2}</p></div><p>All rights reserved</p>"
+    text = lambda i: " ".join(f"w{(i * 31 + j) * 7919 % 100003}" for j in range(40))
+    texts = {i: (f"Title {i}", text(i)) if i < 400 else ("Copied", text(9999) + " edited" * (i % 10 == 0)) for i in range(1000)}
+    rows = [(i, f"https://example.com/{i}", page.format(i, *parts)) for i, parts in texts.items()]
+    found = {r.page_id: r.text for r in site_trees.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: " ".join(parts) for i, parts in texts.items()}
 
 
 def test_archives_with_records_inside_payloads(spark, tmp_path):
