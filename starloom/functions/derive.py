@@ -61,14 +61,19 @@ def latest_value(value: str | Column, order: str | Column) -> Column:
     rank last. It is a plain ``max`` over a struct, so it aggregates partially
     before the shuffle and a hot key never lands whole in one task.
     """
+    best = F.max(ranked_value(value, order))
+    return F.when(best["has_value"], best["value"])
+
+
+def ranked_value(value: str | Column, order: str | Column) -> Column:
+    """``value`` with its ``order`` as a struct whose greatest is the latest value."""
     v, o = _col(value), _col(order)
-    best = F.max(F.struct(
+    return F.struct(
         o.isNotNull().alias("has_order"),
         F.coalesce(o, F.lit("")).alias("order"),
         v.isNotNull().alias("has_value"),
         F.coalesce(v, F.lit("")).alias("value"),
-    ))
-    return F.when(best["has_value"], best["value"])
+    )
 
 
 def _col(c: str | Column) -> Column:

@@ -10,12 +10,13 @@ from starloom.jobs.common import (
     INITIAL_STAR_SQL, SILVER_BATCH_SQL, SOURCE_NAME, STORED_DIMS, current_silver_batch, dims_sql,
     fact_sql, fresh_warehouse, silver_sql,
 )
-from starloom.operators.star import attach_natural_keys
+from starloom.operators.star import attach_natural_keys, describe_fact
 from starloom.plans import marks
 from starloom.plans.fact import fact_grain, resolve_fact, unresolved_keys
 from starloom.plans.refresh import (
     StopRun, initial_load, read_fact, refresh_star, seed_state, upsert_dims,
 )
+from starloom.plans.refresh import backfill_star as backfill
 from starloom.plans.replay import replay
 from starloom.plans.reports import monthly_trend, revenue_by_branch_model, revenue_by_date, revenue_by_dealer, sales_cube
 from starloom.schema import DIMENSIONS, FACT_KEYS
@@ -73,11 +74,19 @@ def two_runs(spark: SparkSession, folder: str, fact_mode: str, label: str):
     lo = marks.current_mark(control, SOURCE_NAME).first()["last_load"]
     t1 = marks.mark_recorded_at(control, lo, SOURCE_NAME)
     wh = fresh_warehouse(spark, label)
-    first = initial_load(snapshot_at(source, t1) if t1 is not None else source.where(F.lit(False)), wh)
+    first = initial_load(snapshot_at(source, t1) if t1 is not None else source.where(F.lit(False)), wh,
+                         recorded_at=t1, fact_mode=fact_mode)
     second = refresh_star(source, wh, fact_mode=fact_mode)
     return wh, first, second
 
 
+def backfill_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole fact by natural keys and names, after two runs and a backfill of the sales that both missed."""
+    wh, _, _ = two_runs(spark, folder, "append", "backfill")
+    run = backfill(read_source(spark, folder), wh)
+    return describe_fact(read_fact(wh), run.dims)
+
+
 def merge_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The second batch upserted into the first load's fact on its four keys."""
     wh, _, _ = two_runs(spark, folder, "merge", "merge")
@@ -257,6 +266,17 @@ _GRAIN = """SELECT dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key,
        CAST(sum(Revenue) AS BIGINT) AS Revenue, CAST(sum(Units_Sold) AS BIGINT) AS Units_Sold
 FROM {0} GROUP BY dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key"""
 
+def described_sql(fact: str = "fact") -> str:
+    """Fact rows with the natural keys and names of their members."""
+    return f"""SELECT f.Revenue, f.Units_Sold, f.revenue_per_unit, b.Branch_ID, de.Dealer_ID, m.Model_ID, dt.Date_ID,
+       b.BranchName, de.DealerName, m.model_name
+FROM {fact} f LEFT JOIN d_branch b ON f.dim_branch_key = b.dim_branch_key LEFT JOIN d_dealer de ON f.dim_dealer_key = de.dim_dealer_key
+LEFT JOIN d_model m ON f.dim_model_key = m.dim_model_key LEFT JOIN d_date dt ON f.dim_date_key = dt.dim_date_key"""
+
+
+# Two runs and a backfill give the same star as one load of everything.
+BACKFILL_STAR_SQL = f"WITH {INITIAL_STAR_SQL} {described_sql()}"
+
 MERGE_FACT_SALES_SQL = f"""WITH {TWO_RUNS_SQL},
 g1 AS ({_GRAIN.format('fact1')}),
 g2 AS ({_GRAIN.format('fact2')}),

@@ -37,8 +37,14 @@ def join_star_keys(silver: DataFrame, dims: dict[str, DataFrame],
 def attach_natural_keys(fact: DataFrame, dims: dict[str, DataFrame],
                         specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> DataFrame:
     """Replace each surrogate key of ``fact`` by its member's natural key."""
+    return describe_fact(fact, dims, specs).select(*MEASURES, *[s.natural_key for s in specs])
+
+
+def describe_fact(fact: DataFrame, dims: dict[str, DataFrame],
+                  specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> DataFrame:
+    """The measures of ``fact`` with the natural keys, then the names, of its members."""
     out = fact
     for spec in specs:
-        lookup = dims[spec.name].select(F.col(spec.surrogate_key).alias("_sk"), F.col(spec.natural_key))
+        lookup = dims[spec.name].select(F.col(spec.surrogate_key).alias("_sk"), *spec.columns[:-1])
         out = out.join(lookup, out[spec.surrogate_key] == lookup["_sk"], "left").drop("_sk", spec.surrogate_key)
-    return out.select(*MEASURES, *[s.natural_key for s in specs])
+    return out.select(*MEASURES, *[s.natural_key for s in specs], *[s.attribute for s in specs if s.attribute])

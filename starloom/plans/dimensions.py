@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.derive import latest_value
+from starloom.functions.derive import latest_value, ranked_value
 from starloom.operators.keys import assign_dense_keys
-from starloom.schema import CURSOR, DIMENSIONS, DimensionSpec
+from starloom.schema import CURSOR, DIMENSIONS, NAME_DATE, DimensionSpec
 
 
 class DimensionKeyError(ValueError):
@@ -57,7 +57,7 @@ def check_all(stored: dict[str, DataFrame], specs) -> dict[str, int]:
 
 
 def upsert_dimension(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """SCD type 1 upsert of ``incoming`` members into ``stored``.
+    """SCD type 1 upsert of ``incoming`` members, taken as the latest, into ``stored``.
 
     Stored rows keep their surrogate keys; a matched row takes the incoming
     attribute, NULL included; unmatched stored rows (and a stored NULL key)
@@ -66,17 +66,17 @@ def upsert_dimension(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec
     """
     attr = F.col(spec.attribute) if spec.attribute else F.lit(None).cast(T.StringType())
     stacked = incoming.select(F.lit(spec.name).alias("_dim"), F.col(spec.natural_key).alias("_nk"),
-                              attr.alias("_attr"))
-    return upsert_dimensions({spec.name: stored}, stacked, (spec,))[spec.name]
+                              attr.alias("_attr"), F.lit("").alias("_date"))
+    return upsert_dimensions({spec.name: stored.select(*spec.columns)}, stacked, (spec,))[spec.name].select(*spec.columns)
 
 
 def stacked_members(silver: DataFrame, specs=DIMENSIONS) -> DataFrame:
-    """Incoming members of several dimensions in one pass: ``_dim, _nk, _attr``.
+    """Incoming members of several dimensions in one pass: ``_dim, _nk, _attr, _date``.
 
     Each silver row is spread into one entry per dimension and the entries
-    are reduced per member with :func:`latest_value`, so silver is scanned
-    once for all dimensions and the reduction happens map-side before the
-    shuffle.
+    are reduced per member to the latest attribute and its date (empty for none), so
+    silver is scanned once for all dimensions and the reduction happens map-side
+    before the shuffle.
     """
     entries = F.explode(F.array(*[
         F.struct(F.lit(s.name).alias("_dim"), F.col(s.natural_key).alias("_nk"),
@@ -85,20 +85,28 @@ def stacked_members(silver: DataFrame, specs=DIMENSIONS) -> DataFrame:
     ]))
     spread = silver.select(F.col(CURSOR).alias("_order"), entries.alias("_e")).select("_e.*", "_order")
     return (spread.where(F.col("_nk").isNotNull())
-                  .groupBy("_dim", "_nk").agg(latest_value("_attr", "_order").alias("_attr")))
+                  .groupBy("_dim", "_nk").agg(F.max(ranked_value("_attr", "_order")).alias("_last"))
+                  .select("_dim", "_nk", F.when(F.col("_last.has_value"), F.col("_last.value")).alias("_attr"),
+                          F.col("_last.order").alias("_date")))
 
 
 def _kept(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Stored members, each with the later of its stored and its incoming attribute.
+
+    A stored name without a date counts as older than any other. So a late sale never
+    brings an old name back, and names don't depend on the order in which batches arrive.
+    """
     nk, sk = spec.natural_key, spec.surrogate_key
-    stored = stored.select(*spec.columns)
     if not spec.attribute:
-        return stored
-    inc = incoming.where(F.col("_dim") == spec.name).select("_nk", F.col("_attr").alias("_new"),
-                                                            F.lit(True).alias("_hit"))
+        return stored.select(*spec.columns)
+    dated = F.col(NAME_DATE) if NAME_DATE in stored.columns else F.lit(None).cast(T.StringType()).alias(NAME_DATE)
+    stored = stored.select(*spec.columns, dated)
+    inc = incoming.where(F.col("_dim") == spec.name).select("_nk", F.col("_attr").alias("_new"), "_date")
+    newer = F.col("_date").isNotNull() & (F.col(NAME_DATE).isNull() | (
+        ranked_value("_new", "_date") > ranked_value(spec.attribute, NAME_DATE)))
+    pick = lambda new, old: F.when(newer, F.col(new)).otherwise(F.col(old)).alias(old)
     return (stored.join(inc, stored[nk] == inc["_nk"], "left")
-                  .select(nk,
-                          F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(spec.attribute)).alias(spec.attribute),
-                          sk))
+                  .select(nk, pick("_new", spec.attribute), sk, pick("_date", NAME_DATE)))
 
 
 def upsert_dimensions(stored: dict[str, DataFrame] | None, incoming: DataFrame,
@@ -122,7 +130,7 @@ def upsert_dimensions(stored: dict[str, DataFrame] | None, incoming: DataFrame,
     for s in specs:
         known = stored[s.name].where(F.col(s.natural_key).isNotNull()).select(F.col(s.natural_key).alias("_nk"))
         new.append(incoming.where(F.col("_dim") == s.name).join(known, "_nk", "left_anti")
-                           .select("_dim", "_nk", "_attr"))
+                           .select("_dim", "_nk", "_attr", "_date"))
     keyed = assign_dense_keys(reduce(DataFrame.unionByName, new), "_nk", starts, "_key", group="_dim")
     out = {}
     for s in specs:
@@ -130,6 +138,8 @@ def upsert_dimensions(stored: dict[str, DataFrame] | None, incoming: DataFrame,
         if s.attribute:
             cols.append(F.col("_attr").alias(s.attribute))
         cols.append(F.col("_key").alias(s.surrogate_key))
+        if s.attribute:
+            cols.append(F.col("_date").alias(NAME_DATE))
         added = keyed.where(F.col("_dim") == s.name).select(*cols)
         out[s.name] = _kept(stored[s.name], incoming, s).unionByName(added)
     return out

@@ -13,6 +13,8 @@ from starloom.operators.dedup import dedup_rows
 from starloom.operators.star import join_star_keys
 from starloom.schema import DIMENSIONS, FACT_COLUMNS, FACT_KEYS
 
+DATES_PER_PART = 30
+
 
 def resolve_fact(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows of ``silver``: measures plus surrogate keys, each distinct row once.
@@ -43,9 +45,23 @@ def rows_not_in(new: DataFrame, stored: DataFrame) -> DataFrame:
         cond = k.between(F.lit(span["lo"]), F.lit(span["hi"]))
     if span["has_null"]:
         cond = cond | k.isNull()
-    slice_ = stored.where(cond)
-    match = reduce(lambda a, b: a & b, [new[c].eqNullSafe(slice_[c]) for c in FACT_COLUMNS])
-    return new.join(slice_, match, "left_anti")
+    return unequal_rows(new, stored.where(cond))
+
+
+def unequal_rows(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``new`` with no equal row (NULLs equal) in ``stored``."""
+    match = reduce(lambda a, b: a & b, [new[c].eqNullSafe(stored[c]) for c in FACT_COLUMNS])
+    return new.join(stored, match, "left_anti")
+
+
+def with_date_range(fact: DataFrame, name: str) -> DataFrame:
+    """``fact`` with the number of its stretch of date keys, by which it is stored."""
+    return fact.withColumn(name, F.floor(F.col("dim_date_key") / DATES_PER_PART).cast("long"))
+
+
+def date_ranges(fact: DataFrame) -> list[int | None]:
+    """The stretches of date keys that ``fact`` has; at most one for each day."""
+    return [r[0] for r in with_date_range(fact, "part").select("part").distinct().collect()]
 
 
 def fact_grain(fact: DataFrame) -> DataFrame:

@@ -44,6 +44,15 @@ def capture_bounds(source: DataFrame, control: DataFrame, source_name: str = "ca
     return got.get("lo"), got.get("hi")
 
 
+def late_sales(source: DataFrame, control: DataFrame, source_name: str = "car_sales") -> DataFrame:
+    """Source rows inserted after a recorded mark had reached their cursor, so that no run took them."""
+    marks = control.where((F.col("source_name") == source_name) & F.col("last_load").isNotNull()).select("last_load", "recorded_at")
+    # One row per day, so the time at which each day was closed is a small table.
+    days = source.select(F.col("Date_ID").alias("_day")).where("_day is not null").distinct()
+    closed = days.join(F.broadcast(marks), F.col("last_load") >= F.col("_day")).groupBy("_day").agg(F.min("recorded_at").alias("_closed"))
+    return source.join(closed, source["Date_ID"] == closed["_day"]).where("loaded_at > _closed").select(*source.columns)
+
+
 def mark_row(spark, source_name: str, hi: str, recorded_at) -> DataFrame:
     return spark.createDataFrame([(source_name, hi, recorded_at)], CONTROL_SCHEMA)
 

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from starloom.operators.cursor import cursor_range, max_cursor
 from starloom.plans.dimensions import stacked_members, upsert_dimensions
-from starloom.plans.fact import merge_fact, resolve_fact, rows_not_in
-from starloom.plans.marks import advance_needed, capture_bounds, current_mark, mark_row
+from starloom.plans.fact import (
+    date_ranges, fact_grain, merge_fact, resolve_fact, unequal_rows, with_date_range,
+)
+from starloom.plans.marks import advance_needed, capture_bounds, current_mark, late_sales, mark_row
 from starloom.plans.silver import batch_id, silver_rows
 from starloom.schema import (
-    CONTROL_SCHEMA, CURSOR, DIMENSIONS, FACT_SCHEMA, SALES_COLUMNS, SILVER_SCHEMA,
+    CONTROL_SCHEMA, CURSOR, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SALES_COLUMNS, SILVER_SCHEMA,
 )
 from starloom.sources.store import Warehouse
 
@@ -31,6 +33,10 @@ FACT_BATCH_TABLE = "fact_batch"
 FACT_TABLE = "fact_sales"
 CONTROL_TABLE = "load_marks"
 BATCH_COLUMN = "batch"
+LATE_BATCH = "late"
+
+# The fact is stored by stretches of dates. The column's name tells its rows from sums by key.
+ROWS_BY, SUMS_BY = "date_range", "sums_date_range"
 
 STEPS = ("bronze", "silver", "dimensions", "fact", "mark")
 
@@ -58,8 +64,9 @@ def read_silver(wh: Warehouse, batches: list[str] | None = None) -> DataFrame:
     return wh.read_partitioned("silver", SILVER_TABLE, SILVER_SCHEMA, BATCH_COLUMN, batches)
 
 
-def read_fact(wh: Warehouse) -> DataFrame:
-    return wh.read("gold", FACT_TABLE, FACT_SCHEMA)
+def read_fact(wh: Warehouse, ranges: list[int | None] | None = None) -> DataFrame:
+    """The stored fact, or only its parts for some stretches of dates (see ``plans.fact.date_ranges``)."""
+    return wh.read_parts("gold", FACT_TABLE, FACT_SCHEMA, ranges)
 
 
 def read_marks(wh: Warehouse) -> DataFrame:
@@ -74,13 +81,58 @@ def extract(source: DataFrame, lo: str | None, hi: str | None) -> DataFrame:
 def upsert_dims(wh: Warehouse, silver_batch: DataFrame) -> dict[str, DataFrame]:
     """Upsert all four stored dimensions from one silver batch and store them."""
     if any(wh.exists("gold", s.table) for s in DIMENSIONS):
-        stored = {s.name: wh.read("gold", s.table, s.schema) for s in DIMENSIONS}
+        stored = {s.name: wh.read("gold", s.table, s.stored_schema) for s in DIMENSIONS}
     else:
         stored = None
     upserted = upsert_dimensions(stored, stacked_members(silver_batch, DIMENSIONS), DIMENSIONS)
     return {s.name: wh.replace("gold", s.table, upserted[s.name]) for s in DIMENSIONS}
 
 
+def store_fact(wh: Warehouse, fact: DataFrame, how: str = "append") -> None:
+    """Bring the stored fact up to date with ``fact``, reading and writing only the dates it has.
+
+    ``append`` adds the rows that aren't stored yet, ``merge`` keeps sums by the four keys and replaces those of
+    ``fact``'s keys, and ``rebuild`` stores ``fact`` as the whole. Each can be repeated.
+    """
+    if how == "rebuild":
+        wh.write_parts("gold", FACT_TABLE, with_date_range(fact, ROWS_BY), ROWS_BY)
+    elif how == "append":
+        new = unequal_rows(fact, read_fact(wh, date_ranges(fact)))
+        wh.write_parts("gold", FACT_TABLE, with_date_range(new.select(*FACT_COLUMNS), ROWS_BY), ROWS_BY, "add")
+    elif how == "merge":
+        summed = (wh.parts("gold", FACT_TABLE) or (SUMS_BY,))[0] == SUMS_BY
+        merged = merge_fact(read_fact(wh, date_ranges(fact) if summed else None), fact)
+        wh.write_parts("gold", FACT_TABLE, with_date_range(merged, SUMS_BY), SUMS_BY, "changed" if summed else "all")
+    else:
+        raise ValueError(f"unknown fact mode {how!r}")
+
+
+def add_sales(wh: Warehouse, sales: DataFrame, batch: str, fact_mode: str = "append", late: bool = False,
+              stop_after: str | None = None) -> RunResult:
+    """Carry a batch of sales through silver, the dimensions and the fact. The mark stays.
+
+    The batch is stored under its name and can be loaded again, which changes nothing. ``late`` sales
+    may have dates that the fact holds already, so its sums by key are taken anew from all of silver for these dates.
+    """
+    wh.write_partition("silver", SILVER_TABLE, silver_rows(sales), BATCH_COLUMN, batch)
+    silver = read_silver(wh, [batch])
+    _maybe_stop(stop_after, "silver")
+    dims = upsert_dims(wh, silver)
+    _maybe_stop(stop_after, "dimensions")
+    # Joined and deduplicated once; the load and the caller read the stored batch.
+    fact = wh.replace("bronze", FACT_BATCH_TABLE, resolve_fact(silver, dims))
+    if fact_mode == "rebuild":
+        store_fact(wh, resolve_fact(read_silver(wh), dims), fact_mode)
+    elif fact_mode == "merge" and late:
+        dates = silver.select(F.col(CURSOR).alias("_date")).distinct()
+        whole = read_silver(wh)
+        store_fact(wh, resolve_fact(whole.join(dates, whole[CURSOR].eqNullSafe(dates["_date"]), "left_semi"), dims), fact_mode)
+    else:
+        store_fact(wh, fact, fact_mode)
+    _maybe_stop(stop_after, "fact")
+    return RunResult(None, None, batch, fact, silver, dims, wrote=True)
+
+
 def refresh_star(source: DataFrame, wh: Warehouse, source_name: str = "car_sales",
                  fact_mode: str = "append", hi: str | None = None, stop_after: str | None = None,
                  recorded_at: _dt.datetime | None = None) -> RunResult:
@@ -100,7 +152,7 @@ def refresh_star(source: DataFrame, wh: Warehouse, source_name: str = "car_sales
     else:
         lo, hi = capture_bounds(source, read_marks(wh), source_name, CURSOR)
     if not advance_needed(lo, hi):
-        return RunResult(lo, hi, None, spark.createDataFrame([], FACT_SCHEMA))
+        return RunResult(lo, hi, None, spark.createDataFrame([], FACT_SCHEMA), dims=read_dims(wh))
     recorded_at = recorded_at or _dt.datetime.now(_dt.timezone.utc)
     batch = batch_id(lo)
 
@@ -109,42 +161,33 @@ def refresh_star(source: DataFrame, wh: Warehouse, source_name: str = "car_sales
     # batch, so only a given hi can leave the batch empty.
     if hi_given and bronze_rows.isEmpty():
         wh.append("control", CONTROL_TABLE, mark_row(spark, source_name, hi, recorded_at))
-        return RunResult(lo, hi, batch, spark.createDataFrame([], FACT_SCHEMA), wrote=True)
+        return RunResult(lo, hi, batch, spark.createDataFrame([], FACT_SCHEMA), dims=read_dims(wh), wrote=True)
     bronze = wh.replace("bronze", BRONZE_TABLE, bronze_rows)
     _maybe_stop(stop_after, "bronze")
 
-    wh.write_partition("silver", SILVER_TABLE, silver_rows(bronze), BATCH_COLUMN, batch)
-    silver_batch = read_silver(wh, [batch])
-    _maybe_stop(stop_after, "silver")
+    run = add_sales(wh, bronze, batch, fact_mode, stop_after=stop_after)
+    wh.append("control", CONTROL_TABLE, mark_row(spark, source_name, hi, recorded_at))
+    run.lo, run.hi = lo, hi
+    return run
 
-    dims = upsert_dims(wh, silver_batch)
-    _maybe_stop(stop_after, "dimensions")
 
-    # Joined and deduplicated once; the load and the caller read the stored batch.
-    batch_fact = wh.replace("bronze", FACT_BATCH_TABLE, resolve_fact(silver_batch, dims))
-    stored = read_fact(wh)
-    if fact_mode == "append":
-        if wh.exists("gold", FACT_TABLE):
-            wh.append("gold", FACT_TABLE, rows_not_in(batch_fact, stored))
-        else:
-            wh.replace("gold", FACT_TABLE, batch_fact)
-    elif fact_mode == "rebuild":
-        wh.replace("gold", FACT_TABLE, resolve_fact(read_silver(wh), dims))
-    elif fact_mode == "merge":
-        wh.replace("gold", FACT_TABLE, merge_fact(stored, batch_fact))
-    else:
-        raise ValueError(f"unknown fact mode {fact_mode!r}")
-    _maybe_stop(stop_after, "fact")
+def backfill_star(source: DataFrame, wh: Warehouse, source_name: str = "car_sales", fact_mode: str = "append") -> RunResult:
+    """Carry the sales that every run missed, since they arrived after the mark had passed them, into the star.
 
-    wh.append("control", CONTROL_TABLE, mark_row(spark, source_name, hi, recorded_at))
-    return RunResult(lo, hi, batch, batch_fact, silver_batch, dims, wrote=True)
+    They form one silver batch of their own, which grows from backfill to backfill. Members get their names
+    by date, so a late sale restores no old name. The mark stays, and a repeated backfill changes nothing.
+    """
+    late = late_sales(source, read_marks(wh), source_name).select(*SALES_COLUMNS)
+    if late.isEmpty():
+        return RunResult(None, None, None, source.sparkSession.createDataFrame([], FACT_SCHEMA), dims=read_dims(wh))
+    return add_sales(wh, late, LATE_BATCH, fact_mode, late=True)
 
 
 def initial_load(source: DataFrame, wh: Warehouse, source_name: str = "car_sales",
-                 recorded_at: _dt.datetime | None = None) -> RunResult:
+                 recorded_at: _dt.datetime | None = None, fact_mode: str = "append") -> RunResult:
     """First run with no stored state: silver, dimensions and fact from the whole source.
 
-    The fact is written once, already deduplicated, and the mark (the
+    The fact is written once, already deduplicated (with ``merge``, as sums by key), and the mark (the
     greatest cursor) is recorded last. A warehouse that holds a mark of the
     source or later batches is refused, since their rows would be loaded twice; a
     first load that stopped can be repeated.
@@ -160,7 +203,12 @@ def initial_load(source: DataFrame, wh: Warehouse, source_name: str = "car_sales
     wh.write_partition("silver", SILVER_TABLE, silver_rows(extract(source, None, hi)), BATCH_COLUMN, batch)
     silver = read_silver(wh, [batch])
     dims = upsert_dims(wh, silver)
-    fact = wh.replace("gold", FACT_TABLE, resolve_fact(silver, dims))
+    fact = resolve_fact(silver, dims)
+    if fact_mode == "merge":
+        wh.write_parts("gold", FACT_TABLE, with_date_range(fact_grain(fact), SUMS_BY), SUMS_BY)
+    else:
+        store_fact(wh, fact, "rebuild")
+    fact = read_fact(wh)
     if hi is not None:
         wh.append("control", CONTROL_TABLE, mark_row(spark, source_name, hi, recorded_at))
     return RunResult(None, hi, batch, fact, silver, dims, wrote=True)

@@ -121,7 +121,7 @@ def _facts_per_run(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def _store(wh, silver, fact, marks, final_hi, source_name) -> None:
-    from starloom.plans.refresh import BATCH_COLUMN, CONTROL_TABLE, FACT_TABLE, SILVER_TABLE
+    from starloom.plans.refresh import BATCH_COLUMN, CONTROL_TABLE, SILVER_TABLE, store_fact
 
     wh.ensure_layers()
     base = wh.path("silver", SILVER_TABLE)
@@ -129,7 +129,7 @@ def _store(wh, silver, fact, marks, final_hi, source_name) -> None:
            .drop("run_no", "lo")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(BATCH_COLUMN).parquet(base))
-    wh.replace("gold", FACT_TABLE, fact.drop("run_no").distinct())
+    store_fact(wh, fact.drop("run_no").distinct(), "rebuild")
     recorded = [(source_name, m, at) for m, at in marks]
     if final_hi is not None and (not marks or final_hi > marks[-1][0]):
         recorded.append((source_name, final_hi, _dt.datetime.now(_dt.timezone.utc)))

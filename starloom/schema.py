@@ -45,6 +45,7 @@ CONTROL_SCHEMA = T.StructType([
 ])
 
 CURSOR = "Date_ID"
+NAME_DATE = "name_date"
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,14 @@ class DimensionSpec:
             fields.append(T.StructField(self.attribute, T.StringType()))
         return T.StructType(fields + [T.StructField(self.surrogate_key, T.LongType())])
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The dimension as a warehouse keeps it: with the date of the sale that each name comes from.
+
+        The date is empty if that sale has none, and NULL for names adopted from elsewhere.
+        """
+        return T.StructType(self.schema.fields + ([T.StructField(NAME_DATE, T.StringType())] if self.attribute else []))
+
 
 BRANCH = DimensionSpec("branch", "dim_branch", "Branch_ID", "BranchName", "dim_branch_key")
 DEALER = DimensionSpec("dealer", "dim_dealer", "Dealer_ID", "DealerName", "dim_dealer_key")

@@ -14,15 +14,19 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
+_PARTS = "_parts.json"
+
 # Layers of the warehouse, each a schema in the session catalog.
 LAYERS = ("source", "bronze", "silver", "gold", "control")
 
@@ -75,8 +79,20 @@ class _FS:
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
     def write_marker(self, path: str) -> None:
+        self.write_text(path, "")
+
+    def write_text(self, path: str, text: str) -> None:
         p = self._path(path)
-        p.getFileSystem(self._conf).create(p, True).close()
+        stream = p.getFileSystem(self._conf).create(p, True)
+        stream.write(bytearray(text, "utf-8"))
+        stream.close()
+
+    def read_text(self, path: str) -> str:
+        p = self._path(path)
+        stream = p.getFileSystem(self._conf).open(p)
+        text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return text
 
 
 class Warehouse:
@@ -183,6 +199,62 @@ class Warehouse:
         else:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
+    # -- tables replaced in parts ---------------------------------------------
+    # Each version holds only the parts that it writes, and a small list of all parts with
+    # the folders of their rows, some in earlier versions. A version counts once its list is there.
+    def parts(self, layer: str, table: str) -> tuple[str, dict[str, list[str]]] | None:
+        """The column that the current version is parted by, and each part's folders; None without a table."""
+        base = self.path(layer, table)
+        for v in sorted(self._partial_versions(layer, table), reverse=True):
+            if self._fs.exists(f"{base}/v{v:06d}/{_PARTS}"):
+                listed = json.loads(self._fs.read_text(f"{base}/v{v:06d}/{_PARTS}"))
+                return listed["column"], listed["parts"]
+        return None
+
+    def write_parts(self, layer: str, table: str, df: DataFrame, column: str, how: str = "all") -> None:
+        """Store ``df`` by its integer ``column`` as the next version.
+
+        ``how`` tells what becomes of the rows stored so far: with ``all`` they go, with ``changed``
+        only those in parts that ``df`` has, and with ``add`` none. Other parts are neither
+        read nor written, and earlier versions stay whole.
+        """
+        stored = self.parts(layer, table)
+        if stored and how != "all" and stored[0] != column:
+            raise ValueError(f"{self.path(layer, table)} is stored by {stored[0]}, not by {column}")
+        version = f"v{max(self._partial_versions(layer, table), default=0) + 1:06d}"
+        base = self.path(layer, table)
+        # One file a part, unless it is large: adaptive execution splits and joins the partitions.
+        df.hint("rebalance", column).write.partitionBy(column).parquet(f"{base}/{version}")
+        parts = {} if how == "all" or not stored else dict(stored[1])
+        for name in self._fs.children(f"{base}/{version}"):
+            if name.startswith(f"{column}="):
+                value = name.split("=", 1)[1]
+                parts[value] = [*(parts.get(value, []) if how == "add" else []), f"{version}/{name}"]
+        self._fs.write_text(f"{base}/{version}/{_PARTS}", json.dumps({"column": column, "parts": parts}))
+        schema = T.StructType([f for f in df.schema.fields if f.name != column])
+        self._register_folders(layer, table, schema, [f"{base}/{f}" for part in parts.values() for f in part])
+
+    def read_parts(self, layer: str, table: str, schema: T.StructType, values: list[int | None] | None = None) -> DataFrame:
+        """The rows of all parts, or of those with ``values``; no other folder is opened."""
+        _, parts = self.parts(layer, table) or ("", {})
+        if values is not None:
+            wanted = {"__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values}
+            parts = {v: folders for v, folders in parts.items() if v in wanted}
+        folders = [f"{self.path(layer, table)}/{f}" for part in parts.values() for f in part]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _register_folders(self, layer: str, table: str, schema: T.StructType, folders: list[str]) -> None:
+        """Make the table's name a view of the given folders, which replaces the old view at once."""
+        name = self.table_name(layer, table)
+        columns = ", ".join(f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in schema.fields)
+        nothing = ", ".join(f"cast(null as {f.dataType.simpleString()}) as `{f.name}`" for f in schema.fields)
+        by_version: dict[str, list[str]] = {}
+        for folder in folders:
+            by_version.setdefault(folder.rsplit("/", 1)[0], []).append(folder.rsplit("/", 1)[1])
+        reads = [f"SELECT {columns} FROM parquet.`{version}/{{{','.join(names)}}}`" for version, names in by_version.items()]
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_name(layer)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS " + (" UNION ALL ".join(reads) or f"SELECT {nothing} WHERE false"))
+
     # -- partitioned layer (silver) -----------------------------------------
     def write_partition(self, layer: str, table: str, df: DataFrame, column: str, value: str) -> None:
         """Replace one partition ``column=value`` of a partitioned table.
@@ -191,8 +263,6 @@ class Warehouse:
         partition at commit, so a rerun replaces the batch instead of adding
         it twice, and other partitions are never touched.
         """
-        from pyspark.sql import functions as F
-
         base = self.path(layer, table)
         tagged = df.withColumn(column, F.lit(value))
         (tagged
@@ -214,10 +284,8 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {name}")
 
     def read_partitioned(self, layer: str, table: str, schema: T.StructType, column: str,
-                         values: list[str] | None = None) -> DataFrame:
-        """All partitions (or ``values``) of a partitioned table, without ``column``."""
-        from pyspark.sql import functions as F
-
+                         values: list[str] | None = None, but: str | None = None) -> DataFrame:
+        """All partitions (or ``values``, or all ``but`` one) of a partitioned table, without ``column``."""
         base = self.path(layer, table)
         if not self._fs.exists(base) or not any(c.startswith(f"{column}=") for c in self._fs.children(base)):
             return self.spark.createDataFrame([], schema)
@@ -226,6 +294,8 @@ class Warehouse:
         ).option("basePath", base).parquet(base)
         if values is not None:
             df = df.where(F.col(column).isin(values))
+        if but is not None:
+            df = df.where(F.col(column) != but)
         return df.select(*schema.fieldNames())
 
     def partition_values(self, layer: str, table: str, column: str) -> list[str]:

@@ -41,6 +41,7 @@ CASES = [
     (S.star_revenue_by_branch_model, S.STAR_REVENUE_BY_BRANCH_MODEL_SQL),
     (S.star_revenue_by_dealer, S.STAR_REVENUE_BY_DEALER_SQL),
     (S.star_revenue_by_date, S.STAR_REVENUE_BY_DATE_SQL),
+    (S.backfill_star, S.BACKFILL_STAR_SQL),
     (S.merge_fact_sales, S.MERGE_FACT_SALES_SQL),
     (S.rebuild_fact_sales, S.REBUILD_FACT_SALES_SQL),
     (S.fact_with_natural_keys, S.FACT_WITH_NATURAL_KEYS_SQL),
