@@ -25,29 +25,6 @@ def resolve_fact(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return dedup_rows(join_star_keys(silver, dims), FACT_COLUMNS)
 
 
-def rows_not_in(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``new`` with no equal row (NULLs equal) in ``stored``.
-
-    ``stored`` is first narrowed to the range of date keys that occur in
-    ``new``, as literals taken from one single-row aggregate. The predicate
-    reaches the Parquet scan, whose file and row-group statistics skip the
-    files of earlier batches: a batch mostly brings new dates and each load
-    appends its own files, so an incremental run reads a small slice of the
-    stored fact instead of all of it. The anti-join alone decides the result.
-    """
-    k = F.col("dim_date_key")
-    span = new.agg(F.min(k).alias("lo"), F.max(k).alias("hi"),
-                   F.max(F.when(k.isNull(), F.lit(1))).alias("has_null")).first()
-    if span["lo"] is None and span["has_null"] is None:
-        return new
-    cond = F.lit(False)
-    if span["lo"] is not None:
-        cond = k.between(F.lit(span["lo"]), F.lit(span["hi"]))
-    if span["has_null"]:
-        cond = cond | k.isNull()
-    return unequal_rows(new, stored.where(cond))
-
-
 def unequal_rows(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows of ``new`` with no equal row (NULLs equal) in ``stored``."""
     match = reduce(lambda a, b: a & b, [new[c].eqNullSafe(stored[c]) for c in FACT_COLUMNS])

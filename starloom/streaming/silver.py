@@ -1,92 +1,72 @@
-"""Source rows streamed into silver, deduplicated across micro-batches."""
+"""Source rows streamed into silver, deduplicated across micro-batches.
+
+A micro-batch is compared with the rows of its own dates that silver holds, so the stream
+keeps no state of its own: the checkpoint stays small however long the history gets.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.derive import derive_prefix, derive_ratio
-from starloom.plans.refresh import SILVER_TABLE
-from starloom.schema import SALES_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from starloom.plans.refresh import BATCH_COLUMN, SILVER_TABLE, read_silver
+from starloom.plans.silver import silver_rows
+from starloom.schema import CURSOR, SALES_COLUMNS, SILVER_SCHEMA
 from starloom.sources.store import Warehouse
 
-EPOCH_COLUMN = "epoch"
+UNITS_TABLE = "units_by_year_branch"
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Each distinct sales row once over the whole stream (NULLs equal).
+def store_new_rows(wh: Warehouse, sales: DataFrame, batch: str) -> DataFrame:
+    """Add the distinct rows of ``sales`` that silver doesn't hold yet, as its partition ``batch``, and return them.
 
-    Streaming deduplication keeps the rows seen so far in the checkpointed
-    state store, so a copy that arrives in a later micro-batch, or after a
-    restart, is still dropped. For large histories use the RocksDB state
-    store provider, which keeps that state on local disk instead of the JVM
-    heap.
+    What the partition held before is replaced, so a batch can be repeated.
     """
-    return stream.select(*SALES_COLUMNS).dropDuplicates(SALES_COLUMNS)
+    rows = silver_rows(sales)
+    dates = rows.agg(F.min(CURSOR).alias("lo"), F.max(CURSOR).alias("hi")).first()
+    known = wh.read_partitioned("silver", SILVER_TABLE, SILVER_SCHEMA, BATCH_COLUMN, but=batch).where(
+        F.col(CURSOR).isNull() | F.col(CURSOR).between(dates["lo"], dates["hi"]))
+    same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(known[c]) for c in SALES_COLUMNS])
+    wh.write_partition("silver", SILVER_TABLE, rows.join(known, same, "left_anti"), BATCH_COLUMN, batch)
+    return read_silver(wh, [batch])
 
 
-def with_silver_columns(rows: DataFrame) -> DataFrame:
-    return (rows.withColumn("model_name", derive_prefix("Model_ID"))
-                .withColumn("revenue_per_unit", derive_ratio("Revenue", "Units_Sold"))
-                .select(*SILVER_COLUMNS))
+def _start(stream: DataFrame, write, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def start_silver_stream(stream: DataFrame, wh: Warehouse, checkpoint: str,
                         trigger_once: bool = False) -> StreamingQuery:
-    """Start moving a stream of source rows into the silver layer of ``wh``.
-
-    Each micro-batch lands in its own silver partition named after its id;
-    a replayed micro-batch overwrites that partition.
-    """
+    """Start moving a stream of source rows into the silver layer of ``wh``."""
     wh.ensure_layers()
+    return _start(stream, lambda batch, epoch_id: store_new_rows(wh, batch, f"stream-{epoch_id:09d}"), checkpoint, trigger_once)
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        wh.write_partition("silver", SILVER_TABLE, with_silver_columns(batch), EPOCH_COLUMN, f"e{epoch_id:09d}")
-
-    writer = deduplicated(stream).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
+def add_totals(totals: DataFrame | None, rows: DataFrame, epoch_id: int) -> DataFrame:
+    """``totals`` of units per year and branch name with those of ``rows`` added: ``Year, BranchName, Total_Units_Sold, before, epoch``.
 
-def read_stream_silver(wh: Warehouse) -> DataFrame:
-    return wh.read_partitioned("silver", SILVER_TABLE, SILVER_SCHEMA, EPOCH_COLUMN)
-
-
-def units_by_year_branch_stream(stream: DataFrame) -> DataFrame:
-    """Running totals of units per year and branch name over the deduplicated stream."""
-    return (deduplicated(stream)
-            .groupBy("Year", "BranchName")
-            .agg(F.sum("Units_Sold").alias("Total_Units_Sold")))
+    ``before`` is a total without the micro-batch ``epoch``. A replayed micro-batch starts from it, and so counts once.
+    """
+    new = rows.select("Year", "BranchName", F.lit(None).cast("long").alias("before"), F.col("Units_Sold").alias("new"))
+    if totals is not None:
+        before = F.when(F.col("epoch") == epoch_id, F.col("before")).otherwise(F.col("Total_Units_Sold"))
+        new = new.unionByName(totals.select("Year", "BranchName", before.alias("before"), F.lit(None).cast("long").alias("new")))
+    both = new.groupBy("Year", "BranchName").agg(F.sum("before").alias("before"), F.sum("new").alias("new"))
+    return both.select("Year", "BranchName", F.coalesce(F.col("before") + F.col("new"), "before", "new").alias("Total_Units_Sold"),
+                       "before", F.lit(epoch_id).cast("long").alias("epoch"))
 
 
-def start_units_dashboard(stream: DataFrame, wh: Warehouse, checkpoint: str, table: str = "units_by_year_branch",
+def start_units_dashboard(stream: DataFrame, wh: Warehouse, checkpoint: str, table: str = UNITS_TABLE,
                           trigger_once: bool = False) -> StreamingQuery:
-    """Keep a gold table of units per year and branch current as rows arrive.
-
-    The aggregation state is checkpointed; each micro-batch emits the
-    updated groups, which are upserted into the table's next version.
-    """
+    """Keep silver and a gold table of units per year and branch name current as rows arrive."""
     wh.ensure_layers()
-    from starloom.operators.merge import merge_upsert
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        current = wh.read("gold", table, batch.schema) if wh.exists("gold", table) else None
-        if current is None:
-            wh.replace("gold", table, batch)
-        else:
-            keys = ["Year", "BranchName"]
-            # NULL-safe match keys: a NULL year or name is a group of its own.
-            cond_cols = [F.when(F.col(k).isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.col(k).cast("string")))
-                          .alias(f"_k{i}") for i, k in enumerate(keys)]
-            cur = current.select("*", *cond_cols)
-            new = batch.select("*", *cond_cols)
-            merged = merge_upsert(cur, new, ["_k0", "_k1"], check=False).drop("_k0", "_k1")
-            wh.replace("gold", table, merged)
-
-    writer = (units_by_year_branch_stream(stream).writeStream.outputMode("update")
-              .foreachBatch(write).option("checkpointLocation", checkpoint))
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        rows = store_new_rows(wh, batch, f"stream-{epoch_id:09d}")
+        wh.replace("gold", table, add_totals(wh.read("gold", table) if wh.exists("gold", table) else None, rows, epoch_id))
+
+    return _start(stream, write, checkpoint, trigger_once)

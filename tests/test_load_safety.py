@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs.common import fresh_warehouse
-from starloom.plans.feed import load_feed, read_loaded_source
+from starloom.plans.feed import append_source, load_feed, read_loaded_source
 from starloom.plans.refresh import StopRun, initial_load, read_fact, refresh_star
 from starloom.schema import SALES_COLUMNS, SOURCE_SCHEMA
 from starloom.sources import csv_feed
@@ -57,7 +57,7 @@ def test_one_carriage_return_and_number_ranges(spark):
 def test_delivered_line_reaches_the_fact(spark):
     wh = fresh_warehouse(spark, "delivered")
     wh.ensure_layers()
-    wh.append("source", "car_sales", _source(spark, [("B1", "D1", 100, "DT00001")]))
+    append_source(wh, _source(spark, [("B1", "D1", 100, "DT00001")]), "first")
     initial_load(read_loaded_source(wh), wh)
     load_feed(_feed(spark, "B2,D1,Axe-M1,55,1,DT00002,1,1,2024,South,One,Axe"), wh)
     assert [r.Revenue for r in refresh_star(read_loaded_source(wh), wh).fact.collect()] == [55]

@@ -124,8 +124,8 @@ def test_read_delivered_files(spark, tmp_path):
     assert got == [("a.csv", 1, "h1,h2\r"), ("a.csv", 2, "x,1\r"), ("a.csv", 3, ""), ("a.csv", 4, "y,2")]
 
 
-def test_rows_not_in_is_null_safe_and_pushes_the_date_range(spark):
-    from starloom.plans.fact import rows_not_in
+def test_unequal_rows_is_null_safe(spark):
+    from starloom.plans.fact import unequal_rows
 
     schema = ("Revenue long, Units_Sold long, revenue_per_unit double, dim_branch_key long, "
               "dim_dealer_key long, dim_model_key long, dim_date_key long")
@@ -133,9 +133,4 @@ def test_rows_not_in_is_null_safe_and_pushes_the_date_range(spark):
                                    schema)
     new = spark.createDataFrame([(1, 1, 1.0, 1, None, 1, 5), (2, 1, 2.0, 1, 1, 1, None), (3, 1, 3.0, 1, 1, 1, 6)],
                                 schema)
-    out = rows_not_in(new, stored)
-    assert [tuple(r) for r in out.collect()] == [(3, 1, 3.0, 1, 1, 1, 6)]
-    path = spark.sparkContext.getCheckpointDir() + "/stored_fact_probe"
-    stored.write.mode("overwrite").parquet(path)
-    plan = rows_not_in(new, spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
-    assert "dim_date_key" in plan.split("PushedFilters")[1].split("]")[0]
+    assert [tuple(r) for r in unequal_rows(new, stored).collect()] == [(3, 1, 3.0, 1, 1, 1, 6)]

@@ -7,6 +7,7 @@ rounds, and some values are NULL.
 import datetime as dt
 
 from starloom.jobs.common import fresh_warehouse
+from starloom.plans.refresh import read_silver
 from starloom.schema import SOURCE_SCHEMA
 from starloom.streaming import silver as silver_stream
 
@@ -30,7 +31,7 @@ def _run(spark, start):
 
 def test_silver_stream_dedupes_across_batches_and_restarts(spark):
     wh = _run(spark, lambda s, w, c: silver_stream.start_silver_stream(s, w, c, trigger_once=True))
-    got = sorted((tuple(r) for r in silver_stream.read_stream_silver(wh).collect()), key=repr)
+    got = sorted((tuple(r) for r in read_silver(wh).collect()), key=repr)
     expected = sorted([A[:12] + ("Axe", 50.0), B[:12] + ("PLAIN", None), C[:12] + ("Axe", 50.0)], key=repr)
     assert got == expected
 
@@ -40,3 +41,14 @@ def test_dashboard_totals(spark):
     got = sorted((tuple(r) for r in wh.read("gold", "units_by_year_branch").select(
         "Year", "BranchName", "Total_Units_Sold").collect()), key=repr)
     assert got == sorted([(2024, "North", 4), (2024, None, 0)], key=repr)
+
+
+def test_replayed_totals_count_once(spark):
+    rows = lambda *r: spark.createDataFrame(r, "Year int, BranchName string, Units_Sold long")
+    first = silver_stream.add_totals(None, rows((2024, "North", 3), (2024, None, None)), 0)
+    second = rows((2024, "North", 4), (2025, "North", 1))
+    once = silver_stream.add_totals(first, second, 1)
+    twice = silver_stream.add_totals(once, second, 1)
+    expected = {(2024, "North", 7), (2024, None, None), (2025, "North", 1)}
+    for totals in (once, twice):
+        assert {tuple(r)[:3] for r in totals.collect()} == expected
