@@ -19,6 +19,7 @@ from starloom.plans.refresh import (
 from starloom.plans.refresh import backfill_star as backfill
 from starloom.plans.replay import replay
 from starloom.plans.reports import monthly_trend, revenue_by_branch_model, revenue_by_date, revenue_by_dealer, sales_cube
+from starloom.plans.summary import update_sales_cube
 from starloom.schema import DIMENSIONS, FACT_KEYS
 from starloom.sources.tables import read_control, read_dimension, read_source, snapshot_at
 
@@ -64,7 +65,7 @@ def resume_refresh_after_failure(spark: SparkSession, folder: str, stop_after: s
     return refresh_star(source, wh).fact
 
 
-def two_runs(spark: SparkSession, folder: str, fact_mode: str, label: str):
+def two_runs(spark: SparkSession, folder: str, fact_mode: str, label: str, after_first=lambda wh: None):
     """Run 1: the first load over the source as of the stored mark. Run 2: the rest.
 
     The source as of the mark is every row inserted by the time the current
@@ -76,6 +77,7 @@ def two_runs(spark: SparkSession, folder: str, fact_mode: str, label: str):
     wh = fresh_warehouse(spark, label)
     first = initial_load(snapshot_at(source, t1) if t1 is not None else source.where(F.lit(False)), wh,
                          recorded_at=t1, fact_mode=fact_mode)
+    after_first(wh)
     second = refresh_star(source, wh, fact_mode=fact_mode)
     return wh, first, second
 
@@ -87,6 +89,13 @@ def backfill_star(spark: SparkSession, folder: str) -> DataFrame:
     return describe_fact(read_fact(wh), run.dims)
 
 
+def maintain_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored summary by branch, dealer and model after two runs and a backfill, updated by each."""
+    wh, _, second = two_runs(spark, folder, "append", "cube_loads", after_first=update_sales_cube)
+    update_sales_cube(wh, second.fact)
+    return update_sales_cube(wh, backfill(read_source(spark, folder), wh).fact)
+
+
 def merge_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The second batch upserted into the first load's fact on its four keys."""
     wh, _, _ = two_runs(spark, folder, "merge", "merge")

@@ -21,18 +21,16 @@ from starloom.plans.fact import (
     date_ranges, fact_grain, merge_fact, resolve_fact, unequal_rows, with_date_range,
 )
 from starloom.plans.marks import advance_needed, capture_bounds, current_mark, late_sales, mark_row
-from starloom.plans.silver import batch_id, silver_rows
+from starloom.plans.silver import BATCH_COLUMN, SILVER_TABLE, batch_id, silver_rows
 from starloom.schema import (
     CONTROL_SCHEMA, CURSOR, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SALES_COLUMNS, SILVER_SCHEMA,
 )
 from starloom.sources.store import Warehouse
 
-SILVER_TABLE = "car_sales"
 BRONZE_TABLE = "car_sales"
 FACT_BATCH_TABLE = "fact_batch"
 FACT_TABLE = "fact_sales"
 CONTROL_TABLE = "load_marks"
-BATCH_COLUMN = "batch"
 LATE_BATCH = "late"
 
 # The fact is stored by stretches of dates. The column's name tells its rows from sums by key.

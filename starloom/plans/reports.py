@@ -56,9 +56,20 @@ def sales_cube(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     ``by_branch``, ``by_dealer`` and ``by_model`` tell a subtotal's NULL from a
     missing name. The fact is summed per key combination before the names are joined.
     """
+    return cube_of_sums(member_sums(fact), dims)
+
+
+def member_sums(fact: DataFrame, by: list[str] = []) -> DataFrame:
+    """The fact's measures and number of rows ``n`` per branch, dealer and model key, and per ``by``."""
+    return fact.groupBy(*by, *[spec.surrogate_key for spec in (BRANCH, DEALER, MODEL)]).agg(
+        F.sum("Revenue").cast("long").alias("Revenue"), F.sum("Units_Sold").cast("long").alias("Units_Sold"), F.count(F.lit(1)).alias("n"))
+
+
+def cube_of_sums(sums: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """:func:`sales_cube` from :func:`member_sums`, which may hold several rows per combination of keys."""
     names = {"branch": (BRANCH, "BranchName"), "dealer": (DEALER, "DealerName"), "model": (MODEL, "model_name")}
-    out = fact.groupBy(*[spec.surrogate_key for spec, _ in names.values()]).agg(
-        F.sum("Revenue").alias("Revenue"), F.sum("Units_Sold").alias("Units_Sold"), F.count(F.lit(1)).alias("n"))
+    out = sums.groupBy(*[spec.surrogate_key for spec, _ in names.values()]).agg(
+        F.sum("Revenue").alias("Revenue"), F.sum("Units_Sold").alias("Units_Sold"), F.sum("n").alias("n"))
     for spec, name in names.values():
         d = _lookup(dims, spec, [name])
         out = out.join(d, out[spec.surrogate_key] == d[f"_{spec.name}_sk"], "left")

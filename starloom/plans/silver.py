@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.derive import cast_to_string, derive_prefix, derive_ratio
 from starloom.operators.dedup import dedup_rows
-from starloom.schema import SALES_COLUMNS, SILVER_COLUMNS
+from starloom.schema import SALES_COLUMNS, SALES_SCHEMA, SILVER_COLUMNS
+from starloom.sources.store import Warehouse
+from starloom.sources.tables import query_path, read_matching_files
 
+SILVER_TABLE = "car_sales"
+BATCH_COLUMN = "batch"
 INITIAL_BATCH = "initial"
 
 
@@ -30,6 +34,13 @@ def silver_rows(batch: DataFrame) -> DataFrame:
             .select(*SILVER_COLUMNS))
 
 
+def files_to_silver(wh: Warehouse, pattern: str, batch: str) -> DataFrame:
+    """Build the silver batch ``batch`` from all bronze files that ``pattern`` matches, and read it back by its path."""
+    rows = silver_rows(read_matching_files(wh.spark, pattern, SALES_SCHEMA))
+    wh.write_partition("silver", SILVER_TABLE, rows, BATCH_COLUMN, batch)
+    return query_path(wh.spark, f"{wh.path('silver', SILVER_TABLE)}/{BATCH_COLUMN}={batch}")
+
+
 def units_as_text(silver: DataFrame) -> DataFrame:
     """Silver rows for display with ``Units_Sold`` as decimal text."""
     return silver.withColumn("Units_Sold", cast_to_string("Units_Sold")).select(*SILVER_COLUMNS)

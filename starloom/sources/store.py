@@ -59,7 +59,9 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/starloom/{label}-{uuid.uuid4().hex[:12]}"
 
 
-class _FS:
+class FileSystem:
+    """The few file operations that plans need, on any file system that Spark reaches."""
+
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -81,6 +83,11 @@ class _FS:
     def write_marker(self, path: str) -> None:
         self.write_text(path, "")
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a pattern matches, in order."""
+        p = self._path(pattern)
+        return sorted(str(s.getPath()) for s in p.getFileSystem(self._conf).globStatus(p) or [])
+
     def write_text(self, path: str, text: str) -> None:
         p = self._path(path)
         stream = p.getFileSystem(self._conf).create(p, True)
@@ -106,7 +113,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self._fs = _FS(spark)
+        self._fs = FileSystem(spark)
 
     # -- names -------------------------------------------------------------
     def schema_name(self, layer: str) -> str:

@@ -6,10 +6,17 @@ readers select columns by name, so Parquet prunes the rest at the scan.
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starloom.functions.derive import conform_types
 from starloom.schema import CONTROL_SCHEMA, SALES_COLUMNS, SOURCE_SCHEMA, DimensionSpec
+from starloom.sources.store import FileSystem
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,6 +54,22 @@ def snapshot_at(source: DataFrame, as_of) -> DataFrame:
     return source.where(F.col("loaded_at") <= F.lit(as_of))
 
 
+def read_matching_files(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
+    """All Parquet files that ``pattern`` matches, with ``schema``'s columns and types.
+
+    The files may hold the columns in another order, case or type. Their footers are read side by side, and files with
+    one stored schema share a scan and its conversion; a value that doesn't convert fails the read.
+    """
+    files = FileSystem(spark).matching(pattern)
+    with ThreadPoolExecutor(16) as pool:
+        found = list(pool.map(lambda path: spark.read.parquet(path).schema, files))
+    alike: dict[str, list[str]] = {}
+    for path, own in zip(files, found):
+        alike.setdefault(own.json(), []).append(path)
+    scans = [conform_types(spark.read.schema(T.StructType.fromJson(json.loads(own))).parquet(*paths), schema) for own, paths in alike.items()]
+    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)
+
+
 def query_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Every row stored under ``path`` (a folder or glob), queried in SQL without registering it."""
     return spark.sql(f"SELECT * FROM {fmt}.`{path}`")
