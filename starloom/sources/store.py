@@ -102,6 +102,10 @@ class FileSystem:
         return text
 
 
+def _part_name(value: int | None) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
 class Warehouse:
     """Tables of one load, under ``root`` and the schemas ``{prefix}{layer}``.
 
@@ -218,12 +222,13 @@ class Warehouse:
                 return listed["column"], listed["parts"]
         return None
 
-    def write_parts(self, layer: str, table: str, df: DataFrame, column: str, how: str = "all") -> None:
+    def write_parts(self, layer: str, table: str, df: DataFrame, column: str, how: str = "all",
+                    values: list[int | None] | None = None) -> None:
         """Store ``df`` by its integer ``column`` as the next version.
 
         ``how`` tells what becomes of the rows stored so far: with ``all`` they go, with ``changed``
-        only those in parts that ``df`` has, and with ``add`` none. Other parts are neither
-        read nor written, and earlier versions stay whole.
+        only those in parts that ``df`` has (or in those with ``values``), and with ``add`` none. Other parts are
+        neither read nor written, and earlier versions stay whole.
         """
         stored = self.parts(layer, table)
         if stored and how != "all" and stored[0] != column:
@@ -232,7 +237,8 @@ class Warehouse:
         base = self.path(layer, table)
         # One file a part, unless it is large: adaptive execution splits and joins the partitions.
         df.hint("rebalance", column).write.partitionBy(column).parquet(f"{base}/{version}")
-        parts = {} if how == "all" or not stored else dict(stored[1])
+        gone = {_part_name(v) for v in values or []}
+        parts = {v: folders for v, folders in stored[1].items() if v not in gone} if stored and how != "all" else {}
         for name in self._fs.children(f"{base}/{version}"):
             if name.startswith(f"{column}="):
                 value = name.split("=", 1)[1]
@@ -245,7 +251,7 @@ class Warehouse:
         """The rows of all parts, or of those with ``values``; no other folder is opened."""
         _, parts = self.parts(layer, table) or ("", {})
         if values is not None:
-            wanted = {"__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values}
+            wanted = {_part_name(v) for v in values}
             parts = {v: folders for v, folders in parts.items() if v in wanted}
         folders = [f"{self.path(layer, table)}/{f}" for part in parts.values() for f in part]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)

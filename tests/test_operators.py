@@ -134,3 +134,21 @@ def test_unequal_rows_is_null_safe(spark):
     new = spark.createDataFrame([(1, 1, 1.0, 1, None, 1, 5), (2, 1, 2.0, 1, 1, 1, None), (3, 1, 3.0, 1, 1, 1, 6)],
                                 schema)
     assert [tuple(r) for r in unequal_rows(new, stored).collect()] == [(3, 1, 3.0, 1, 1, 1, 6)]
+
+
+def test_files_read_in_splits_keep_their_line_numbers(spark, tmp_path):
+    from starloom.sources.csv_feed import read_delivered_files
+
+    texts = {"a.csv": "".join(f"line {i},é{'x' * (i % 7)}\r\n" for i in range(900)), "b.csv": "\n\n" + "y" * 5000 + "\n\nlast", "c.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        read = read_delivered_files(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 3
+        got = sorted(map(tuple, read.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    lines = {name: text.split("\n")[:-1] if text.endswith("\n") or not text else text.split("\n") for name, text in texts.items()}
+    assert got == [(name, i, line) for name in sorted(lines) for i, line in enumerate(lines[name], 1)]
