@@ -64,6 +64,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)>?|<[!?][^>]*>?", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_HEADING = re.compile(r"/h[1-6](?:\.[^/]*)?\Z")
 _PARTS = re.compile(r"[A-Za-z][a-z]*")
 
 
@@ -173,9 +174,26 @@ def _text_id(text: str) -> int:
 
 
 def main_text(html: str | None, dropped: frozenset[int] = frozenset(), trusted: frozenset[int] = frozenset()) -> str:
-    """The page's text without ``dropped`` elements and texts, and without doubtful parts that aren't ``trusted``."""
-    return " ".join(b.text for b in page_blocks(html) if (not b.doubtful or _path_id(b.doubtful) in trusted) and not (
-        dropped and (any(_path_id(e) in dropped for e in b.elements) or _path_id(b.elements[-1]) ^ _text_id(b.text) in dropped)))
+    """The page's text without ``dropped`` elements and texts, and without doubtful parts that aren't ``trusted``.
+
+    Articles of a site often share headings such as "Background". So a heading only goes with an element around it, or if
+    no text that stays follows it there.
+    """
+    kept: list[Block] = []
+    after: Block | None = None  # the next block, if it stays
+    for block in reversed(page_blocks(html)):
+        *around, own = block.elements
+        if block.doubtful and _path_id(block.doubtful) not in trusted or dropped and any(_path_id(e) in dropped for e in around):
+            after = None
+            continue
+        if dropped and (_path_id(own) in dropped or _path_id(own) ^ _text_id(block.text) in dropped):
+            heads = _HEADING.search(own) and after and after.elements[:len(around)] == tuple(around)
+            if not heads:
+                after = None
+                continue
+        kept.append(block)
+        after = block
+    return " ".join(b.text for b in reversed(kept))
 
 
 def _host(url):

@@ -36,6 +36,16 @@ def test_repeated_texts_and_elements_go_wherever_they_stand(spark):
                      **{100 + i: story(i) for i in range(90)}}
 
 
+def test_headings_that_articles_share_stay(spark):
+    page = ("<body><article><h1>Title {0}</h1><p>Text {0} of its own{1}<p>Subscribe to our letters<p>More {0}</article>"
+            "<div id=more><h3>Read on</h3><p>All stories</p></div>")
+    head = lambda i: "<h2 class='part'>Background</h2><p>Before {0}".format(i) if i % 3 == 0 else ""
+    rows = [(i, f"https://example.com/{i}", page.format(i, head(i))) for i in range(90)]
+    found = {r.page_id: r.text for r in site_trees.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i} Text {i} of its own" + f" Background Before {i}" * (i % 3 == 0) + f" More {i}" for i in range(90)}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     # Invented texts; the copies differ in their adverts, and some in a word.
     page = "<body><div class='ad'>Buy {0}</div><div class='story'><h1>{1}</h1><p>{2}</p></div><p>All rights reserved</p>"
