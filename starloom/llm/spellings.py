@@ -59,7 +59,7 @@ def _mistyped(prefixes: list[bytes], rows: np.ndarray, words: list[bytes], ids:
 def _counted(shortest: int):
     """Counts of the words of each batch (columns doc_id, text)."""
     def run(batches):
-        for batch in slices(batches, 4000):
+        for batch in slices(batches, 1000):
             codes, parts = WordCodes(), []
             for text in batch.column(1).to_pylist():
                 own = text.encode("latin-1", "replace").translate(_LETTERS).split() if text else []
