@@ -52,7 +52,7 @@ def _words(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
 
 def _by_language(batches) -> Iterator[tuple[str, np.ndarray, list[bytes], np.ndarray]]:
     """Each language of a batch (columns lang, text): word keys, words and word numbers."""
-    for batch in slices(batches, 4000):
+    for batch in slices(batches, 2000):
         langs = np.array(batch.column(0).to_pylist(), object)
         for lang in sorted(set(langs)):
             words, ids = _words(batch.column(1).take(pa.array(np.flatnonzero(langs == lang))).to_pylist())
