@@ -129,7 +129,7 @@ def _measured(docs: DataFrame, id_column: str, text_column: str, stratum_column:
                         ("base_failed", pa.bool_())])
 
     def measure(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, 1000):
             counts = text_counts(batch.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *(pa.array(counts[c]) for c in COUNTS),
@@ -192,11 +192,11 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, **limits) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns unchanged."""
-    cutoffs = fit_cutoffs(_measured(docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi"),
-                                    "doc_id", "text", "lang"), labels, **limits)
+    # Labels meet the documents' counts, so no text is shuffled.
+    cutoffs = fit_cutoffs(_measured(docs, "doc_id", "text", "lang"), labels, **limits)
 
     def passing(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, 1000):
             names = batch.schema.names
             counts = text_counts(batch.column(names.index("text")).cast(pa.binary()).to_pylist())
             kept = ~base_failed(counts)
