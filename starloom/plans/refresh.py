@@ -83,7 +83,7 @@ def upsert_dims(wh: Warehouse, silver_batch: DataFrame) -> dict[str, DataFrame]:
     else:
         stored = None
     upserted = upsert_dimensions(stored, stacked_members(silver_batch, DIMENSIONS), DIMENSIONS)
-    return {s.name: wh.replace("gold", s.table, upserted[s.name]) for s in DIMENSIONS}
+    return {s.name: wh.replace("gold", s.table, upserted[s.name]).select(*s.columns) for s in DIMENSIONS}
 
 
 def store_fact(wh: Warehouse, fact: DataFrame, how: str = "append") -> None:

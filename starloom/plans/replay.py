@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.derive import derive_prefix, derive_ratio, latest_value
+from starloom.functions.derive import derive_prefix, derive_ratio, ranked_value
 from starloom.operators.cursor import max_cursor
 from starloom.operators.dedup import dedup_rows
 from starloom.operators.keys import assign_dense_keys
 from starloom.plans.silver import batch_id
-from starloom.schema import CONTROL_SCHEMA, DIMENSIONS, FACT_COLUMNS, SALES_COLUMNS
+from starloom.schema import CONTROL_SCHEMA, DIMENSIONS, FACT_COLUMNS, NAME_DATE, SALES_COLUMNS
 
 RUN_WIDTH = 10
 
@@ -90,10 +90,11 @@ def replay(source: DataFrame, control: DataFrame, wh=None, source_name: str = "c
         g = silver.where(F.col(s.natural_key).isNotNull()).groupBy(s.natural_key)
         aggs = [F.min("run_no").alias("_first")]
         if s.attribute:
-            aggs.append(latest_value(s.attribute, order).alias("_attr"))
+            aggs.append(F.max(ranked_value(s.attribute, order)).alias("_last"))
         m = g.agg(*aggs)
-        attr = F.col("_attr") if s.attribute else F.lit(None).cast(T.StringType())
-        members.append(m.select(F.lit(s.name).alias("_dim"), F.col(s.natural_key).alias("_nk"), attr.alias("_attr"),
+        attr = F.when(F.col("_last.has_value"), F.col("_last.value")) if s.attribute else F.lit(None).cast(T.StringType())
+        date = F.substring("_last.order", RUN_WIDTH + 1, 1000) if s.attribute else F.lit(None).cast(T.StringType())
+        members.append(m.select(F.lit(s.name).alias("_dim"), F.col(s.natural_key).alias("_nk"), attr.alias("_attr"), date.alias(NAME_DATE),
                                 F.concat(F.lpad(F.col("_first").cast("string"), RUN_WIDTH, "0"),
                                          F.col(s.natural_key)).alias("_order")))
     keyed = assign_dense_keys(reduce(DataFrame.unionByName, members), "_order", {s.name: 1 for s in DIMENSIONS},
@@ -101,9 +102,11 @@ def replay(source: DataFrame, control: DataFrame, wh=None, source_name: str = "c
     dims = {}
     for s in DIMENSIONS:
         cols = [F.col("_nk").alias(s.natural_key)] + ([F.col("_attr").alias(s.attribute)] if s.attribute else [])
-        dims[s.name] = keyed.where(F.col("_dim") == s.name).select(*cols, F.col("_key").alias(s.surrogate_key))
+        dims[s.name] = keyed.where(F.col("_dim") == s.name).select(*cols, F.col("_key").alias(s.surrogate_key),
+                                                                         *([NAME_DATE] if s.attribute else []))
     if wh is not None:
         dims = {s.name: wh.replace("gold", s.table, dims[s.name]) for s in DIMENSIONS}
+    dims = {s.name: dims[s.name].select(*s.columns) for s in DIMENSIONS}
     fact = _facts_per_run(silver, dims)
     if wh is not None:
         _store(wh, silver, fact, marks, final_hi, source_name)

@@ -59,7 +59,7 @@ def sales_cube(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return cube_of_sums(member_sums(fact), dims)
 
 
-def member_sums(fact: DataFrame, by: list[str] = []) -> DataFrame:
+def member_sums(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The fact's measures and number of rows ``n`` per branch, dealer and model key, and per ``by``."""
     return fact.groupBy(*by, *[spec.surrogate_key for spec in (BRANCH, DEALER, MODEL)]).agg(
         F.sum("Revenue").cast("long").alias("Revenue"), F.sum("Units_Sold").cast("long").alias("Units_Sold"), F.count(F.lit(1)).alias("n"))

@@ -28,6 +28,6 @@ def update_sales_cube(wh: Warehouse, loaded: DataFrame | None = None) -> DataFra
     ``loaded`` is the load's own fact rows, which tell the dates to sum again; without it all are.
     """
     ranges = None if loaded is None else date_ranges(loaded)
-    sums = member_sums(with_date_range(read_fact(wh, ranges), RANGE), [RANGE])
+    sums = member_sums(with_date_range(read_fact(wh, ranges), RANGE), (RANGE,))
     wh.write_parts("gold", SUMS_TABLE, sums, RANGE, "all" if ranges is None else "changed")
     return wh.replace("gold", CUBE_TABLE, cube_of_sums(wh.read_parts("gold", SUMS_TABLE, _SUMS_SCHEMA), read_dims(wh)))

@@ -46,6 +46,7 @@ CASES = [
     (S.rebuild_fact_sales, S.REBUILD_FACT_SALES_SQL),
     (S.fact_with_natural_keys, S.FACT_WITH_NATURAL_KEYS_SQL),
     (S.star_sales_cube, S.STAR_SALES_CUBE_SQL),
+    (S.maintain_sales_cube, S.STAR_SALES_CUBE_SQL),
     (S.branch_monthly_trend, S.BRANCH_MONTHLY_TREND_SQL),
     (S.replay_mark_history, S.REPLAY_MARK_HISTORY_SQL),
 ]

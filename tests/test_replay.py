@@ -59,9 +59,10 @@ def test_replay_equals_run_by_run(spark):
     parts.append(with_run_no(refresh_star(source, wh).fact, len(marks) + 1))
     expected = sorted((tuple(r) for p in parts for r in p.collect()), key=repr)
 
-    fact, dims, _ = replay(source, control, fresh_warehouse(spark, "replay"))
+    at_once = fresh_warehouse(spark, "replay")
+    fact, _, _ = replay(source, control, at_once)
     assert sorted((tuple(r) for r in fact.collect()), key=repr) == expected
-    stepwise_branch = sorted(tuple(r) for r in spark.read.parquet(
-        wh.current_path("gold", "dim_branch")).collect())
-    assert sorted(tuple(r) for r in dims["branch"].collect()) == stepwise_branch
+    # The stored members agree, the dates of their names included.
+    stored = [sorted(tuple(r) for r in spark.read.parquet(w.current_path("gold", "dim_branch")).collect()) for w in (wh, at_once)]
+    assert stored[0] == stored[1]
     assert fact.where(F.col("run_no") == 4).count() > 0
