@@ -117,12 +117,11 @@ def _strength(token: Column, costs: np.ndarray) -> Column:
 
     def test(x: Column) -> Column:
         n, k = x["n"].cast("double"), x["k"].cast("double")
-        values = F.transform(F.sequence(F.lit(1), x["n"]),
-                             lambda i: F.instr(x["letters"], F.substring(x["plain"], i, F.lit(1))).cast("double"))
+        values = F.transform(F.split(x["plain"], ""), lambda c: F.instr(x["letters"], c).cast("double"))
         # Likelihood of uniform draws, one of four alphabets, over that of ordinary strings.
         path = F.aggregate(
-            F.sequence(F.lit(1), x["n"]), F.struct(F.lit(0).alias("last"), zero.alias("sum")),
-            lambda a, i: one(F.instr(F.lit(_SYMBOLS), F.substring(x["folded"], i, F.lit(1))), lambda c: F.struct(
+            F.split(x["folded"], ""), F.struct(F.lit(0).alias("last"), zero.alias("sum")),
+            lambda a, own: one(F.instr(F.lit(_SYMBOLS), own), lambda c: F.struct(
                 c.alias("last"), (a["sum"] + F.get(F.lit(costs), a["last"] * len(_SYMBOLS) + c - 1)).alias("sum"))))["sum"]
         places = lambda pattern: F.length(F.regexp_replace(x["token"], pattern, "||")) - x["n"]
         letters = places("[A-Za-z]")
