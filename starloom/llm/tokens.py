@@ -11,10 +11,12 @@ are often new only by what follows them. No token reaches over these places eith
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -80,6 +82,18 @@ class _KnownPieces:
         return self._ids[np.repeat(self._starts[found] - at[:-1], sizes) + np.arange(at[-1])], sizes
 
 
+@contextmanager
+def _no_collection() -> Iterator[None]:
+    """Leave the cyclic garbage collector off for a while: it would walk through millions of live pieces again and again."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 class PieceEncoder:
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -135,7 +149,8 @@ def _joined(ids: np.ndarray, sizes: np.ndarray, counts: list[int]) -> tuple[np.n
 
 def encode_documents(encoder: PieceEncoder, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts with ``end`` after each, and the bounds of each text in them."""
-    ids, sizes = encoder.encode(texts)
+    with _no_collection():
+        ids, sizes = encoder.encode(texts)
     bounds = offsets(sizes + 1)
     out = np.full(bounds[-1], end, np.uint32)
     inside = np.ones(len(out), bool)
