@@ -23,6 +23,7 @@ text outside doubtful parts count once: those whose least hash of three words in
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -54,7 +55,7 @@ OTHER_NAMES = frozenset("""ad ads advert adverts advertisement advertising spons
     subscription signup login search comment comments disqus reply replies respond reactions related recommended
     share sharing social widget hidden""".split())
 MAIN_TAGS = frozenset(("article", "main"))
-OUTSIDE = "outside"  # the doubtful part around article or main
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag ends these open elements, up to the nearest of the second group.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -64,23 +65,37 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(HIDDEN) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)>?|<[!?][^>]*>?", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HEADING = re.compile(r"/h[1-6](?:\.[^/]*)?\Z")
 _PARTS = re.compile(r"[A-Za-z][a-z]*")
 
 
+@lru_cache(1 << 16)
+def _node_id(above: int, name: str) -> int:
+    """Number of a node of the tree, by its name and the node around it."""
+    return xxhash.xxh3_64_intdigest(name, above) >> 1
+
+
+ROOT = _node_id(0, "")
+OUTSIDE = _node_id(0, "outside")  # the doubtful part around article or main
+
+
 class _Element:
-    __slots__ = ("tag", "path", "other", "main")
+    """An element of a page; ``around`` is the next one outwards, and ``gone`` says whether either is dropped."""
+
+    __slots__ = ("tag", "node", "other", "main", "around", "depth", "gone", "first", "last")
 
-    def __init__(self, tag: str, path: str, other: str, main: bool):
-        self.tag, self.path, self.other, self.main = tag, path, other, main
+    def __init__(self, tag: str, node: int, other: int, main: bool, around: _Element | None, dropped: frozenset[int]):
+        self.tag, self.node, self.other, self.main, self.around = tag, node, other, main, around
+        self.depth = around.depth + 1 if around else 0
+        self.gone = node in dropped or around is not None and around.gone
+        self.first, self.last = -1, -1  # of the page's blocks that it holds
 
 
 class Block(NamedTuple):
-    """A text, the elements it stands in from the outermost on, and the doubtful part it belongs to or ''."""
+    """A text, the element it stands in, and the doubtful part it belongs to or 0."""
 
     text: str
-    elements: tuple[str, ...]
-    doubtful: str
+    element: _Element
+    doubtful: int
 
 
 def _declared_other(tag: str, names: list[str], main: bool) -> bool:
@@ -95,29 +110,42 @@ def _declared_other(tag: str, names: list[str], main: bool) -> bool:
     return False
 
 
-def page_blocks(html: str | None) -> list[Block]:
+def page_blocks(html: str | None, dropped: frozenset[int] = frozenset()) -> list[Block]:
     """All texts of a page, in order.
 
-    Missing end tags are supplied as browsers do; a page may break off anywhere.
+    Missing end tags are supplied as browsers do; a page may break off anywhere. The time
+    grows with the page's length alone, however deep its elements are nested.
     """
-    stack = [_Element("", "", "", False)]
-    found: list[tuple[Block, bool]] = []
+    stack = [_Element("", ROOT, 0, False, None, dropped)]
+    opened: Counter[str] = Counter()  # tags in the stack
+    found: list[Block] = []
     line: list[str] = []
-    apart: dict[str, list[str]] = {}  # texts of doubtful parts within the line
+    apart: dict[int, list[str]] = {}  # texts of doubtful parts within the line
     at, html = 0, html or ""
 
     def add(text: str):
         (apart.setdefault(stack[-1].other, []) if stack[-1].tag == "span" and stack[-1].other else line).append(text)
 
+    def innermost() -> _Element:
+        return next(e for e in reversed(stack) if e.tag != "span")
+
     def flush():
-        elements = [e for e in stack if e.tag != "span"]
-        for other, parts in ((elements[-1].other, line), *apart.items()):
-            text = " ".join(unescape("".join(parts)).split())
-            if text:
-                paths = tuple(e.path for e in elements)
-                found.append((Block(text, paths if parts is line else (*paths, other), other), elements[-1].main))
-        line.clear()
-        apart.clear()
+        if line or apart:
+            own = innermost()
+            for other, parts in ((own.other, line), *apart.items()):
+                text = " ".join(unescape("".join(parts)).split())
+                if text:
+                    found.append(Block(text, own if parts is line else _Element("span", other, other, own.main, own, dropped), other))
+            line.clear()
+            apart.clear()
+
+    def push(element: _Element):
+        stack.append(element)
+        opened[element.tag] += 1
+
+    def close(at: int):
+        opened.subtract(e.tag for e in stack[at:])
+        del stack[at:]
 
     for token in _TOKEN.finditer(html):
         if token.start() > at:
@@ -129,9 +157,9 @@ def page_blocks(html: str | None) -> list[Block]:
         names = [n for m in _NAMES.findall(token["rest"]) for n in "".join(m).split()] if token["rest"] else []
         if tag in INLINE and not (tag == "span" and not token["end"] and _declared_other(tag, names, True)):
             if tag == "span" and token["end"] and stack[-1].tag == "span":
-                stack.pop()
-            elif tag == "span" and not token["end"] and any(e.tag == "span" for e in stack):
-                stack.append(_Element("span", stack[-1].path, stack[-1].other, stack[-1].main))
+                close(-1)
+            elif tag == "span" and not token["end"] and opened["span"]:
+                push(_Element("span", stack[-1].node, stack[-1].other, stack[-1].main, innermost(), dropped))
             continue
         if tag in VOID:
             add(" ")
@@ -139,34 +167,28 @@ def page_blocks(html: str | None) -> list[Block]:
         if tag != "span":
             flush()
         if token["end"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag != "span" and stack[-1].tag == "p":
-            stack.pop()
+            close(-1)
         if tag in _ENDS:
             ended, within = _ENDS[tag]
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in within:
+                if stack[i].tag in within or not any(opened[t] for t in ended):
                     break
                 if stack[i].tag in ended:
-                    del stack[i:]
+                    close(i)
         above = stack[-1]
-        path = above.path + "/" + ".".join([tag, *sorted(re.sub(r"\d+", "#", n) for n in names)])
+        node = _node_id(above.node, ".".join([tag, *sorted(re.sub(r"\d+", "#", n) for n in names)]))
         if not token["rest"].rstrip().endswith("/") or tag not in ("path", "g"):
-            stack.append(_Element(tag, path, path if _declared_other(tag, names, above.main) else above.other, above.main or tag in MAIN_TAGS))
+            push(_Element(tag, node, node if _declared_other(tag, names, above.main) else above.other, above.main or tag in MAIN_TAGS,
+                          innermost(), dropped))
     add(html[at:])
     flush()
-    if any(main and not block.doubtful for block, main in found):
-        return [block if main or block.doubtful else block._replace(doubtful=OUTSIDE) for block, main in found]
-    return [block for block, _ in found]
-
-
-@lru_cache(1 << 16)
-def _path_id(path: str) -> int:
-    return xxhash.xxh3_64_intdigest(path) >> 1
+    if any(block.element.main and not block.doubtful for block in found):
+        return [block if block.element.main or block.doubtful else block._replace(doubtful=OUTSIDE) for block in found]
+    return found
 
 
 def _text_id(text: str) -> int:
@@ -181,14 +203,13 @@ def main_text(html: str | None, dropped: frozenset[int] = frozenset(), trusted:
     """
     kept: list[Block] = []
     after: Block | None = None  # the next block, if it stays
-    for block in reversed(page_blocks(html)):
-        *around, own = block.elements
-        if block.doubtful and _path_id(block.doubtful) not in trusted or dropped and any(_path_id(e) in dropped for e in around):
+    for block in reversed(page_blocks(html, dropped)):
+        own, around = block.element, block.element.around
+        if block.doubtful and block.doubtful not in trusted or around and around.gone:
             after = None
             continue
-        if dropped and (_path_id(own) in dropped or _path_id(own) ^ _text_id(block.text) in dropped):
-            heads = _HEADING.search(own) and after and after.elements[:len(around)] == tuple(around)
-            if not heads:
+        if dropped and (own.node in dropped or own.node ^ _text_id(block.text) in dropped):
+            if not (own.tag in HEADINGS and after and _stands_in(after.element, around)):
                 after = None
                 continue
         kept.append(block)
@@ -196,6 +217,12 @@ def main_text(html: str | None, dropped: frozenset[int] = frozenset(), trusted:
     return " ".join(b.text for b in reversed(kept))
 
 
+def _stands_in(element: _Element, around: _Element) -> bool:
+    while element.depth > around.depth:
+        element = element.around
+    return element.node == around.node
+
+
 def _host(url):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
@@ -206,6 +233,45 @@ def _page_key(blocks: list[Block]) -> int:
     return min(map(xxhash.xxh3_64_intdigest, map(" ".join, zip(words, words[1:], words[2:]))), default=_text_id(" ".join(words))) >> 1
 
 
+class _Sequences:
+    """Hashes of any stretch of a sequence of numbers, and of stretches put together."""
+
+    PRIME, BASE = (1 << 61) - 1, 0x1B873593CC9E2D51 % ((1 << 61) - 1)
+
+    def __init__(self, numbers: list[int]):
+        self.until, self.powers = [0], [1]
+        for number in numbers:
+            self.until.append((self.until[-1] * self.BASE + number + 1) % self.PRIME)
+            self.powers.append(self.powers[-1] * self.BASE % self.PRIME)
+
+    def extend(self, before: int, first: int, last: int) -> int:
+        """The hash of a sequence with hash ``before`` followed by the numbers from ``first`` to ``last``."""
+        return (self.until[last + 1] + (before - self.until[first]) * self.powers[last + 1 - first]) % self.PRIME
+
+
+def _element_hashes(blocks: list[Block]) -> dict[int, tuple[int, int]]:
+    """Per node of the page, hashes of the texts in it and of the nodes they stand in, both in order."""
+    inside: dict[int, _Element] = {}
+    for i, block in enumerate(blocks):
+        element = block.element
+        while element and element.first < 0:
+            element.first = i
+            inside[id(element)] = element
+            element = element.around
+        block.element.last = i
+    by_depth = sorted(inside.values(), key=lambda e: -e.depth)
+    for element in by_depth:
+        if element.around:
+            element.around.last = max(element.around.last, element.last)
+    contents = _Sequences([_text_id(b.text) for b in blocks])
+    styles = _Sequences([b.element.node for b in blocks])
+    found: dict[int, tuple[int, int]] = {}
+    for element in sorted(by_depth, key=lambda e: e.first):
+        content, style = found.get(element.node, (0, 0))
+        found[element.node] = contents.extend(content, element.first, element.last), styles.extend(style, element.first, element.last)
+    return found
+
+
 def _tree_rows(batches):
     """Per page: each element's content and presentation, each text (``text`` isn't 0), and the length of each part's texts."""
     names = ["host", "page", "node", "text", "content", "style", "part", "size"]
@@ -215,18 +281,9 @@ def _tree_rows(batches):
             for host, html in zip(*(c.to_pylist() for c in whole.slice(start, 1000).columns)):
                 blocks = page_blocks(html)
                 page = _page_key(blocks)
-                elements: dict[int, tuple[list[int], list[int]]] = {}
-                texts: dict[tuple[int, int], tuple[int, int]] = {}
-                for text, paths, doubtful in blocks:
-                    own, ids = _text_id(text), [_path_id(p) for p in paths]
-                    for i in ids:
-                        contents, styles = elements.setdefault(i, ([], []))
-                        contents.append(own)
-                        styles.append(ids[-1])
-                    texts[ids[-1], ids[-1] ^ own] = _path_id(doubtful) if doubtful else 0, len(text)
-                # Hashes of tuples of numbers are the same in all processes.
-                rows += [(host, page, i, 0, hash(tuple(c)), hash(tuple(s)), 0, 0) for i, (c, s) in elements.items()]
-                rows += [(host, page, i, text, 0, 0, part, size) for (i, text), (part, size) in texts.items()]
+                texts = {(b.element.node, b.element.node ^ _text_id(b.text)): (b.doubtful, len(b.text)) for b in blocks}
+                rows += [(host, page, node, 0, content, style, 0, 0) for node, (content, style) in _element_hashes(blocks).items()]
+                rows += [(host, page, node, text, 0, 0, part, size) for (node, text), (part, size) in texts.items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows) if rows else [[]] * 8, [pa.string()] + [pa.int64()] * 6 + [pa.int32()])], names=names)
 
@@ -261,7 +318,7 @@ def site_verdicts(pages: DataFrame) -> DataFrame:
                 .join(own.select("host", "node", "pages"), ["host", "node"]).where(F.col("n") >= REPEATED_SHARE * F.col("pages")))
     sizes = used.groupBy("host", "part").agg(F.sum("size").alias("size"))
     totals = sizes.groupBy("host").agg(F.sum("size").alias("total")).join(
-        own.where(F.col("node") == _path_id("")).select("host", "pages"), "host")
+        own.where(F.col("node") == ROOT).select("host", "pages"), "host")
     trusted = sizes.where("part != 0").join(totals, "host").where(
         drawn(F.col("pages"), F.col("size") / F.col("total"), F.lit(0.0)) >= DOUBTFUL_SHARE)
     none = F.lit(None).cast("long")

@@ -15,6 +15,22 @@ def test_main_text_of_a_page():
     assert site_trees.main_text(None) == site_trees.main_text("") == ""
 
 
+def test_elements_nested_to_any_depth(spark):
+    page = "".join(f"<div>{{0}}-{i} " for i in range(20_000)) + "</p></section>" * 20_000  # end tags of elements never opened
+    rows = [(i, "https://example.com/", page.format(i)) for i in range(2)]
+    found = {r.page_id: r.text for r in site_trees.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: " ".join(f"{i}-{j}" for j in range(20_000)) for i in range(2)}
+
+
+def test_elements_with_equal_texts_have_equal_hashes():
+    hashes = lambda html: site_trees._element_hashes(site_trees.page_blocks(html))
+    one, same, other = (hashes(f"<ul><li>{a}</li><li>{b}</li></ul><p>{c}</p>") for a, b, c in ("abc", "abd", "bac"))
+    # Of the root, the list, its entries together and the paragraph.
+    assert sum(one[n] == same[n] for n in one) == 2
+    assert sum(one[n] == other[n] for n in one) == 1
+
+
 def test_repeated_branches_of_a_site_are_dropped(spark):
     page = '<body><div class="story"><h1>Title {0}</h1><p>Text {0} of <i>its</i> own</div><div id="box">Read on elsewhere</div>'
     rows = [(i, f"https://example.com/{i}", page.format(i * 7)) for i in range(60)] + [(99, None, None), (98, "x", "")]
