@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import scratch_tables, stored
-from starloom.llm.words import WordCodes, scramble, slices, word_hashes
+from starloom.llm.words import MIX, WordCodes, scramble, slices, word_hashes
 
 PHRASES, LEAST_COUNT, PART_PERCENT = 2000, 10, 50
 _FILTER_BITS = 26
@@ -56,7 +56,8 @@ def _by_language(batches) -> Iterator[tuple[str, np.ndarray, list[bytes], np.nda
         langs = np.array(batch.column(0).to_pylist(), object)
         for lang in sorted(set(langs)):
             words, ids = _words(batch.column(1).take(pa.array(np.flatnonzero(langs == lang))).to_pylist())
-            keys = scramble(word_hashes(words) ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode())))
+            # Multiplied first: a plain XOR would give "es" in a language "de" the key of "de" in "es".
+            keys = scramble(word_hashes(words) * MIX[0] ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode())))
             yield lang, keys, words, ids
 
 

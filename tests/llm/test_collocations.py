@@ -61,3 +61,10 @@ def test_phrases_equal_counting_all(spark, most, least, percent):
 
 def test_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_that_are_language_names(spark):
+    """German "es" and Spanish "de" are words apart, and so is each language's own name. The texts are made up."""
+    rows = [("de", "es ist de es war de haus es ist")] * 6 + [("es", "de la es casa de la es de un")] * 9 + [("en", "en en de la en es ist")] * 5
+    found = sorted(map(tuple, collocations(spark.createDataFrame(rows, "lang string, text string"), 2000, 3, 50).collect()))
+    assert found == all_phrases(rows, 2000, 3, 50)
