@@ -35,8 +35,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return packing.pack_documents(docs)
+    """Tokenize the documents and pack them into training sequences.
+
+    Executors still hold memory of the earlier stages here, so workers remember fewer words.
+    """
+    return packing.pack_documents(docs, known=300_000)
 
 
 STAGES = [

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import settled
-from starloom.llm.tokens import PieceEncoder, default_tokenizer, encode_documents, tokenizer_text
+from starloom.llm.tokens import MOST_PIECES, PieceEncoder, default_tokenizer, encode_documents, tokenizer_text
 
 CAPACITY = 4096
 
@@ -77,19 +77,20 @@ def best_fit_runs(counts: dict[int, int], capacity: int = CAPACITY) -> dict[int,
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPACITY,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                 id_column: str = "doc_id", text_column: str = "text", known: int = MOST_PIECES) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of each document's pieces.
 
-    A null or empty text is one piece that holds the end id only.
+    A null or empty text is one piece that holds the end id only. Workers keep the ids of up to about ``known``
+    words; fewer take less memory and more time.
     """
     content = tokenizer_text(tokenizer)
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def run(batches):
-        encoder = PieceEncoder.of_worker(content)
+        encoder = PieceEncoder.of_worker(content, known)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 250):
+                part = batch.slice(at, 250)
                 ids, bounds = encode_documents(encoder, part.column(1).to_pylist(), end_id)
                 number = -(-np.diff(bounds) // capacity)
                 doc = np.repeat(np.arange(part.num_rows), number)
@@ -145,9 +146,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, known: int = MOST_PIECES) -> DataFrame:
     """Documents as pieces of at most ``CAPACITY`` tokens, packed into sequences."""
-    return pack(token_pieces(docs, default_tokenizer("word_bpe_49k.json")))
+    return pack(token_pieces(docs, default_tokenizer("word_bpe_49k.json"), known=known))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import settled
+from starloom.llm.tables import settled, stored
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -218,10 +218,11 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """
     base, others = _spans(F.coalesce(F.col("text"), F.lit("")))
     costs = _pair_costs(F.col("text"), docs)
-    found = lambda df: df.select("*", base.alias("__base"), others.alias("__others")).withColumn(
-        "__others", _weighed(F.col("__base"), F.col("__others"), costs))
-    levels = accept_levels(found(docs.select("text")).select(F.col("__others").alias("others")))
-    spans = F.array_sort(F.concat(_bounds(F.col("__base")), _bounds(_accepted(F.col("__others"), levels))))
+    # Stored with their texts: the levels need the candidates of all texts before the first can be masked.
+    found = stored(docs.select("*", base.alias("__base"), others.alias("__others")).withColumn(
+        "__others", _weighed(F.col("__base"), F.col("__others"), costs)).withColumn("__base", _bounds(F.col("__base"))), "secrets")
+    levels = accept_levels(found.select(F.col("__others").alias("others")))
+    spans = F.array_sort(F.concat("__base", _bounds(_accepted(F.col("__others"), levels))))
 
     def hide(state: Column, s: Column) -> Column:
         part = F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"]), F.lit(MASK))
@@ -230,7 +231,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     masked = F.aggregate(F.col("__spans"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), hide,
                          lambda x: F.concat(x["out"], F.substring(F.col("text"), x["at"] + 1, F.length("text"))))
-    hidden = found(docs).withColumn("__spans", spans).withColumn(
+    hidden = found.withColumn("__spans", spans).withColumn(
         "text", F.when(F.size("__spans") > 0, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         hidden = hidden.withColumn("n_chars", F.when(F.size("__spans") > 0, F.length("text")).otherwise(F.col("n_chars"))

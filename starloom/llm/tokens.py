@@ -17,7 +17,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import chain
+from itertools import chain, compress, count
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,9 +29,10 @@ _CUT = re.compile(r"(?<=\S)(?= \S)")
 # Neither apostrophes, which can begin a token's own pattern, nor bars, which occur inside special tokens.
 _INNER_CUT = re.compile(r"(?<=[^\W_])(?=[\n!-&(-/:-@])|(?<=\S\n)(?=\S)")
 _BARE = "\ud800"  # marks pieces without a space before them; no valid text holds it
-_MOST_PIECES = 700_000  # kept in a worker; then they are encoded anew
+MOST_PIECES = 700_000  # kept in a worker; then the half used least is forgotten
+_AT_ONCE = 4000  # parts given to the tokenizer in one call, whose results are far larger than their ids
 
-_OF_WORKER: dict[int, "PieceEncoder"] = {}
+_OF_WORKER: dict[tuple[int, int], "PieceEncoder"] = {}
 
 
 def tokenizer_text(path: str) -> str:
@@ -58,18 +59,23 @@ class _Codes(dict):
 class _KnownPieces:
     """Ids of the pieces seen so far; ``encode`` gives those of new ones, end to end, and their numbers."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._encode = encode
-        self._clear()
-
-    def _clear(self):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int):
+        self._encode, self._most = encode, most
         self._codes = _Codes()
         self._ids = np.zeros(0, np.uint32)
-        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._starts, self._sizes, self._uses = (np.zeros(0, np.int64) for _ in range(3))
+
+    def _thin_out(self):
+        """Forget the half of the pieces that was used least, so that frequent ones are not encoded anew."""
+        kept = self._uses > np.partition(self._uses, len(self._uses) // 2)[len(self._uses) // 2]
+        self._codes = _Codes(zip(compress(self._codes, kept), count()))
+        self._ids = self._ids[np.repeat(kept, self._sizes)]
+        self._sizes, self._uses = self._sizes[kept], self._uses[kept] // 2
+        self._starts = offsets(self._sizes)[:-1]
 
     def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._codes) > _MOST_PIECES:
-            self._clear()
+        if len(self._codes) > self._most:
+            self._thin_out()
         self._codes.fresh = []
         found = np.fromiter(map(self._codes.__getitem__, pieces), np.int64, len(pieces))
         if self._codes.fresh:
@@ -77,6 +83,8 @@ class _KnownPieces:
             self._starts = np.concatenate([self._starts, len(self._ids) + offsets(sizes)[:-1]])
             self._sizes = np.concatenate([self._sizes, sizes])
             self._ids = np.concatenate([self._ids, ids])
+            self._uses = np.concatenate([self._uses, np.zeros(len(sizes), np.int64)])
+        self._uses += np.bincount(found, minlength=len(self._uses))
         sizes = self._sizes[found]
         at = offsets(sizes)
         return self._ids[np.repeat(self._starts[found] - at[:-1], sizes) + np.arange(at[-1])], sizes
@@ -95,26 +103,29 @@ def _no_collection() -> Iterator[None]:
 
 
 class PieceEncoder:
-    def __init__(self, content: str):
+    def __init__(self, content: str, most_pieces: int = MOST_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(content)
-        self._parts = _KnownPieces(self._encode_parts)
-        self._pieces = _KnownPieces(self._encode_pieces)
+        self._parts = _KnownPieces(self._encode_parts, most_pieces)
+        self._pieces = _KnownPieces(self._encode_pieces, most_pieces)
 
     @classmethod
-    def of_worker(cls, content: str) -> "PieceEncoder":
+    def of_worker(cls, content: str, most_pieces: int = MOST_PIECES) -> "PieceEncoder":
         """The encoder that this Python worker keeps from task to task."""
-        key = zlib.crc32(content.encode())
+        key = zlib.crc32(content.encode()), most_pieces
         if key not in _OF_WORKER:
-            _OF_WORKER[key] = cls(content)
+            _OF_WORKER[key] = cls(content, most_pieces)
         return _OF_WORKER[key]
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids by the tokenizer. A part without a space before it begins with ``_BARE``."""
-        new = [e.ids for e in self._tokenizer.encode_batch_fast(
-            [p[1:] if p[:1] == _BARE else " " + p for p in parts], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
-        return np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum())), sizes
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(parts), _AT_ONCE):
+            new = [e.ids for e in self._tokenizer.encode_batch_fast(
+                [p[1:] if p[:1] == _BARE else " " + p for p in parts[at:at + _AT_ONCE]], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, new), np.int64, len(new)))
+            ids.append(np.fromiter(chain.from_iterable(new), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [], []

@@ -22,3 +22,15 @@ def test_pieces_give_the_ids_of_whole_texts(name):
         assert ids.tolist() == whole * 2 and sizes.tolist() == [len(whole), 0, len(whole)]
 
     check()
+
+
+def test_a_full_memory_of_words_keeps_the_frequent_ones():
+    # Made-up words; most are new, so that the encoder has to forget some of them.
+    texts = [f"the word{i}, and w{i % 7} of the {'x' * (i % 40)}{i}" for i in range(400)]
+    encoder = PieceEncoder(tokenizer_text(default_tokenizer("word_bpe_49k.json")), most_pieces=50)
+    for at in range(0, 400, 10):
+        ids, sizes = encoder.encode(texts[at:at + 10])
+        whole = [encoder._tokenizer.encode(t, add_special_tokens=False).ids for t in texts[at:at + 10]]
+        assert ids.tolist() == sum(whole, []) and sizes.tolist() == list(map(len, whole))
+        assert len(encoder._pieces._codes) < 120
+    assert "the" in encoder._pieces._codes
