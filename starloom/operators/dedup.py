@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 def dedup_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each distinct row once; NULLs count as equal.
 
-    Spark rewrites this to an aggregate with a map-side partial step, so
-    copies collapse before the shuffle and a very frequent row costs one
-    record per task, not one task holding all its copies.
+    Rows are shuffled first, so a task remembers the distinct rows of one shuffle partition, which adaptive
+    execution keeps at an even size. Removing copies before the shuffle, too, would have every task remember all it reads,
+    and sales are rarely repeated. Copies of a row meet in one task, which keeps one of them.
     """
-    return df.select(*columns).distinct() if columns else df.distinct()
+    columns = columns or df.columns
+    return df.select(*columns).repartition(*columns).distinct()
 
 
 def repeated_rows(df: DataFrame, columns: list[str], distinct_of: str | None = None,

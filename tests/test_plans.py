@@ -2,6 +2,8 @@
 
 from starloom.jobs import incremental, star
 from starloom.jobs.common import current_batch
+from starloom.operators.dedup import dedup_rows
+from starloom.sources.tables import read_sales
 
 
 def _plan(df) -> str:
@@ -26,3 +28,8 @@ def test_no_python_or_cartesian_in_jobs(spark, small):
         plan = _plan(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_copies_are_removed_after_the_shuffle_only(spark, small):
+    before = _plan(dedup_rows(read_sales(spark, small))).split("Exchange")[-1]
+    assert "FileScan" in before and "Aggregate" not in before
