@@ -12,7 +12,7 @@ from starloom.jobs.common import (
     current_silver_batch, fresh_warehouse, silver_sql, whole_silver,
 )
 from starloom.operators.cursor import max_cursor
-from starloom.operators.dedup import repeated_rows
+from starloom.operators.dedup import dedup_rows, repeated_rows
 from starloom.plans import marks
 from starloom.plans.refresh import (
     BATCH_COLUMN, BRONZE_TABLE, CONTROL_TABLE, SILVER_TABLE, read_marks, read_silver,
@@ -180,7 +180,7 @@ def dedup_table(wh, layer: str, table: str) -> DataFrame:
 
     The old version stays readable until the new one is complete.
     """
-    return wh.replace(layer, table, wh.read(layer, table).distinct())
+    return wh.replace(layer, table, dedup_rows(wh.read(layer, table)))
 
 
 # Reference SQL (DuckDB) for the jobs above.
