@@ -73,18 +73,22 @@ def upsert_dimension(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec
 def stacked_members(silver: DataFrame, specs=DIMENSIONS) -> DataFrame:
     """Incoming members of several dimensions in one pass: ``_dim, _nk, _attr, _date``.
 
-    Each silver row is spread into one entry per dimension and the entries
-    are reduced per member to the latest attribute and its date (empty for none), so
-    silver is scanned once for all dimensions and the reduction happens map-side
-    before the shuffle.
+    Each silver row is spread into one entry per dimension, and the entries are reduced
+    per member to the latest attribute and its date (empty for none). Dates are numbered first: Spark keeps the
+    greatest number of each member and attribute in a small hash map, but would sort all entries to find a greatest text.
     """
+    # At most one row for each day.
+    days = assign_dense_keys(silver.select(F.col(CURSOR).alias("_order")).where(F.col(CURSOR).isNotNull()).distinct(), "_order", 1, "_day")
     entries = F.explode(F.array(*[
         F.struct(F.lit(s.name).alias("_dim"), F.col(s.natural_key).alias("_nk"),
                  (F.col(s.attribute) if s.attribute else F.lit(None).cast(T.StringType())).alias("_attr"))
         for s in specs
     ]))
-    spread = silver.select(F.col(CURSOR).alias("_order"), entries.alias("_e")).select("_e.*", "_order")
+    spread = (silver.join(F.broadcast(days), F.col(CURSOR) == F.col("_order"), "left")
+                    .select("_day", entries.alias("_e")).select("_e.*", "_day"))
     return (spread.where(F.col("_nk").isNotNull())
+                  .groupBy("_dim", "_nk", "_attr").agg(F.max("_day").alias("_day"))
+                  .join(F.broadcast(days), "_day", "left")
                   .groupBy("_dim", "_nk").agg(F.max(ranked_value("_attr", "_order")).alias("_last"))
                   .select("_dim", "_nk", F.when(F.col("_last.has_value"), F.col("_last.value")).alias("_attr"),
                           F.col("_last.order").alias("_date")))
