@@ -31,6 +31,7 @@ from starloom.plans.silver import batch_id
 from starloom.schema import CONTROL_SCHEMA, DIMENSIONS, FACT_COLUMNS, NAME_DATE, SALES_COLUMNS
 
 RUN_WIDTH = 10
+BATCHES_TABLE, FACTS_TABLE = "replayed_batches", "replayed_facts"
 
 
 def kept_marks(control: DataFrame, source_name: str = "car_sales") -> list[tuple[str, _dt.datetime]]:
@@ -64,7 +65,8 @@ def assign_runs(source: DataFrame, runs: DataFrame) -> DataFrame:
     dates = source.select("Date_ID").where(F.col("Date_ID").isNotNull()).distinct()
     date_runs = dates.join(runs,
                            (F.col("lo").isNull() | (F.col("Date_ID") > F.col("lo"))) & (F.col("Date_ID") <= F.col("hi")))
-    return (source.join(date_runs, "Date_ID")
+    # One row for each day, so the source need not be shuffled for it.
+    return (source.join(F.broadcast(date_runs), "Date_ID")
                   .where(F.col("as_of").isNull() | (F.col("loaded_at") <= F.col("as_of")))
                   .select("run_no", "lo", *SALES_COLUMNS))
 
@@ -84,6 +86,9 @@ def replay(source: DataFrame, control: DataFrame, wh=None, source_name: str = "c
     silver = (dedup_rows(rows, ["run_no", "lo", *SALES_COLUMNS])
               .withColumn("model_name", derive_prefix("Model_ID"))
               .withColumn("revenue_per_unit", derive_ratio("Revenue", "Units_Sold")))
+    if wh is not None:
+        # Members, silver and the facts all read the batches, so they are computed once.
+        silver = wh.replace("bronze", BATCHES_TABLE, silver)
     order = F.concat(F.lpad(F.col("run_no").cast("string"), RUN_WIDTH, "0"), F.col("Date_ID"))
     members = []
     for s in DIMENSIONS:
@@ -109,6 +114,7 @@ def replay(source: DataFrame, control: DataFrame, wh=None, source_name: str = "c
     dims = {s.name: dims[s.name].select(*s.columns) for s in DIMENSIONS}
     fact = _facts_per_run(silver, dims)
     if wh is not None:
+        fact = wh.replace("bronze", FACTS_TABLE, fact)
         _store(wh, silver, fact, marks, final_hi, source_name)
     return fact, dims, silver
 
@@ -132,7 +138,7 @@ def _store(wh, silver, fact, marks, final_hi, source_name) -> None:
            .drop("run_no", "lo")
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(BATCH_COLUMN).parquet(base))
-    store_fact(wh, fact.drop("run_no").distinct(), "rebuild")
+    store_fact(wh, dedup_rows(fact, FACT_COLUMNS), "rebuild")
     recorded = [(source_name, m, at) for m, at in marks]
     if final_hi is not None and (not marks or final_hi > marks[-1][0]):
         recorded.append((source_name, final_hi, _dt.datetime.now(_dt.timezone.utc)))

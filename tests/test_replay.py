@@ -66,3 +66,5 @@ def test_replay_equals_run_by_run(spark):
     stored = [sorted(tuple(r) for r in spark.read.parquet(w.current_path("gold", "dim_branch")).collect()) for w in (wh, at_once)]
     assert stored[0] == stored[1]
     assert fact.where(F.col("run_no") == 4).count() > 0
+    # Returned facts are read back, so that the caller doesn't run the whole replay again.
+    assert "Exchange" not in fact._jdf.queryExecution().executedPlan().toString()
