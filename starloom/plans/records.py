@@ -35,7 +35,8 @@ def _with_number_range(records: DataFrame) -> DataFrame:
 def load_records(sales: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
     """First load of numbered sales (column ``sale_no``, unique): silver, the dimensions and the fact. Returns the dimensions."""
     wh.ensure_layers()
-    wh.write_parts("silver", RECORDS_TABLE, _with_number_range(_records(sales)), NUMBERS)
+    # Sales are stored in about the order of their numbers, so a task has few ranges and no shuffle is needed.
+    wh.write_parts("silver", RECORDS_TABLE, _with_number_range(_records(sales)), NUMBERS, gather=False)
     records = wh.read_parts("silver", RECORDS_TABLE, _SCHEMA)
     dims = upsert_dims(wh, records)
     store_fact(wh, resolve_fact(records, dims), "rebuild")

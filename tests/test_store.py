@@ -39,3 +39,12 @@ def test_partition_rewrite_replaces_only_its_batch(spark):
     got = spark.read.parquet(wh.path("silver", "s"))
     assert sorted((r.x, r.batch) for r in got.collect()) == [(1, "one"), (2, "two"), (3, "two")]
     assert spark.table(wh.table_name("silver", "s")).count() == 3
+
+
+def test_parts_are_written_without_a_shuffle(spark):
+    wh = fresh_warehouse(spark, "store")
+    rows = spark.range(0, 90, 1, 3).selectExpr("id", "0L as part")
+    for name, gather, files in (("gathered", True, 1), ("direct", False, 3)):
+        wh.write_parts("gold", name, rows, "part", gather=gather)
+        back = wh.read_parts("gold", name, rows.select("id").schema)
+        assert (len(back.inputFiles()), back.count()) == (files, 90)
