@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FEW_CODES = 1 << 21  # hashes of 8 bytes that every executor can hold
 
 def dedup_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each distinct row once; NULLs count as equal.
@@ -17,6 +18,21 @@ def dedup_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.select(*columns).repartition(*columns).distinct()
 
 
+def new_rows(df: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Each distinct row of ``df`` that ``stored`` doesn't hold; NULLs count as equal.
+
+    Hashes are compared first. Only stored rows whose hash ``df`` has, too, are then compared in full, so
+    a long history isn't shuffled for each batch that is added to it.
+    """
+    code = F.xxhash64(*columns).alias("_code")
+    shared = df.select(code).join(stored.select(code), "_code", "left_semi").distinct().checkpoint()
+    if shared.count() <= _FEW_CODES:
+        shared = F.broadcast(shared)
+    known = stored.select(*columns, code).join(shared, "_code", "left_semi")
+    both = df.select(*columns, F.lit(False).alias("_stored")).unionByName(known.select(*columns, F.lit(True).alias("_stored")))
+    return both.repartition(*columns).groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).select(*columns)
+
+
 def repeated_rows(df: DataFrame, columns: list[str], distinct_of: str | None = None,
                   count_alias: str = "copies", distinct_alias: str = "inserts") -> DataFrame:
     """Groups of rows equal over ``columns`` that occur more than once.

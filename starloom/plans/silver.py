@@ -28,10 +28,14 @@ def silver_rows(batch: DataFrame) -> DataFrame:
     copies that differ only in ``Day`` stay apart. Duplicates are removed
     within the batch only.
     """
-    return (dedup_rows(batch, SALES_COLUMNS)
-            .withColumn("model_name", derive_prefix("Model_ID"))
-            .withColumn("revenue_per_unit", derive_ratio("Revenue", "Units_Sold"))
-            .select(*SILVER_COLUMNS))
+    return with_derived_columns(dedup_rows(batch, SALES_COLUMNS))
+
+
+def with_derived_columns(sales: DataFrame) -> DataFrame:
+    """Sales rows as silver holds them, repeated ones included."""
+    return (sales.withColumn("model_name", derive_prefix("Model_ID"))
+                 .withColumn("revenue_per_unit", derive_ratio("Revenue", "Units_Sold"))
+                 .select(*SILVER_COLUMNS))
 
 
 def files_to_silver(wh: Warehouse, pattern: str, batch: str) -> DataFrame:

@@ -6,14 +6,13 @@ keeps no state of its own: the checkpoint stays small however long the history g
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.dedup import new_rows
 from starloom.plans.refresh import BATCH_COLUMN, SILVER_TABLE, read_silver
-from starloom.plans.silver import silver_rows
+from starloom.plans.silver import with_derived_columns
 from starloom.schema import CURSOR, SALES_COLUMNS, SILVER_SCHEMA
 from starloom.sources.store import Warehouse
 
@@ -25,12 +24,10 @@ def store_new_rows(wh: Warehouse, sales: DataFrame, batch: str) -> DataFrame:
 
     What the partition held before is replaced, so a batch can be repeated.
     """
-    rows = silver_rows(sales)
-    dates = rows.agg(F.min(CURSOR).alias("lo"), F.max(CURSOR).alias("hi")).first()
+    dates = sales.agg(F.min(CURSOR).alias("lo"), F.max(CURSOR).alias("hi")).first()
     known = wh.read_partitioned("silver", SILVER_TABLE, SILVER_SCHEMA, BATCH_COLUMN, but=batch).where(
         F.col(CURSOR).isNull() | F.col(CURSOR).between(dates["lo"], dates["hi"]))
-    same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(known[c]) for c in SALES_COLUMNS])
-    wh.write_partition("silver", SILVER_TABLE, rows.join(known, same, "left_anti"), BATCH_COLUMN, batch)
+    wh.write_partition("silver", SILVER_TABLE, with_derived_columns(new_rows(sales, known, SALES_COLUMNS)), BATCH_COLUMN, batch)
     return read_silver(wh, [batch])
 
 

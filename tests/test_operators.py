@@ -152,3 +152,17 @@ def test_files_read_in_splits_keep_their_line_numbers(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     lines = {name: text.split("\n")[:-1] if text.endswith("\n") or not text else text.split("\n") for name, text in texts.items()}
     assert got == [(name, i, line) for name in sorted(lines) for i, line in enumerate(lines[name], 1)]
+
+
+@pytest.mark.parametrize("few", [0, 1 << 21])
+def test_new_rows_shuffle_only_stored_rows_that_may_be_equal(spark, monkeypatch, few):
+    from starloom.operators import dedup
+
+    monkeypatch.setattr(dedup, "_FEW_CODES", few)
+    rows = lambda *r: spark.createDataFrame(r, "a string, b long")
+    got = dedup.new_rows(rows(("x", 1), ("x", 1), (None, 1), ("y", None), (None, None), ("z", 3)),
+                         rows(("x", 2), (None, 1), ("y", None), ("y", None), ("w", 1)), ["a", "b"])
+    assert {tuple(r) for r in got.collect()} == {("x", 1), (None, None), ("z", 3)} and got.count() == 3
+    # The history is filtered by hash before it meets the new rows.
+    stored_side = got._jdf.queryExecution().optimizedPlan().toString().split("Union")[1]
+    assert "LeftSemi" in stored_side
