@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.derive import derive_ratio
-from starloom.operators.dedup import dedup_rows
+from starloom.operators.dedup import dedup_rows, new_rows
 from starloom.operators.star import join_star_keys
 from starloom.schema import DIMENSIONS, FACT_COLUMNS, FACT_KEYS
 
@@ -26,9 +26,8 @@ def resolve_fact(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def unequal_rows(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``new`` with no equal row (NULLs equal) in ``stored``."""
-    match = reduce(lambda a, b: a & b, [new[c].eqNullSafe(stored[c]) for c in FACT_COLUMNS])
-    return new.join(stored, match, "left_anti")
+    """Each distinct row of ``new`` with no equal row (NULLs equal) in ``stored``."""
+    return new_rows(new, stored, FACT_COLUMNS)
 
 
 def with_date_range(fact: DataFrame, name: str) -> DataFrame:
