@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.refresh import upsert_dims
-from starloom.plans.silver import silver_rows
+from starloom.plans.silver import with_derived_columns
 from starloom.schema import SALES_COLUMNS
 from starloom.sources.store import Warehouse
 
@@ -21,9 +21,9 @@ def start_dim_upserts(stream: DataFrame, wh: Warehouse, checkpoint: str,
     wh.ensure_layers()
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        silver = silver_rows(batch.select(*SALES_COLUMNS))
-        if not silver.isEmpty():
-            upsert_dims(wh, silver)
+        # Repeated sales name the same members, so they needn't be removed.
+        if not batch.isEmpty():
+            upsert_dims(wh, with_derived_columns(batch.select(*SALES_COLUMNS)))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger_once:

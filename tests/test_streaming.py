@@ -52,3 +52,14 @@ def test_replayed_totals_count_once(spark):
     expected = {(2024, "North", 7), (2024, None, None), (2025, "North", 1)}
     for totals in (once, twice):
         assert {tuple(r)[:3] for r in totals.collect()} == expected
+
+
+def test_dimension_stream_takes_members_without_deduplicating_sales(spark, monkeypatch):
+    from starloom.plans import silver
+    from starloom.plans.refresh import read_dims
+    from starloom.streaming.dimensions import start_dim_upserts
+
+    monkeypatch.setattr(silver, "dedup_rows", lambda *_: 1 / 0)
+    dims = read_dims(_run(spark, lambda s, w, c: start_dim_upserts(s, w, c, trigger_once=True)))
+    assert {tuple(r) for r in dims["branch"].collect()} == {("B1", "North", 1), ("B2", None, 2)}
+    assert {tuple(r) for r in dims["model"].collect()} == {("Axe-M1", "Axe", 1), ("PLAIN", "PLAIN", 2)}
