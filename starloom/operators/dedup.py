@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _FEW_CODES = 1 << 21  # hashes of 8 bytes that every executor can hold
+_ROWS_A_TASK = 500_000  # whose distinct ones a task remembers, with some 450 bytes for each sale
 
-def dedup_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+
+def _gathered(df: DataFrame, columns: list[str], rows: int) -> DataFrame:
+    """``df`` shuffled so that equal rows meet. More ``rows`` make more tasks, not larger ones."""
+    tasks = rows // _ROWS_A_TASK + 1
+    # Few rows are left to adaptive execution.
+    return df.repartition(*([tasks] if tasks > df.sparkSession.sparkContext.defaultParallelism else []), *columns)
+
+
+def dedup_rows(df: DataFrame, columns: list[str] | None = None, rows: int | None = None) -> DataFrame:
     """Each distinct row once; NULLs count as equal.
 
-    Rows are shuffled first, so a task remembers the distinct rows of one shuffle partition, which adaptive
-    execution keeps at an even size. Removing copies before the shuffle, too, would have every task remember all it reads,
-    and sales are rarely repeated. Copies of a row meet in one task, which keeps one of them.
+    Rows are shuffled first, so a task remembers the distinct rows of one shuffle partition. There are more partitions
+    for more ``rows``: about as many as ``df`` has, counted if not given. Removing copies before the shuffle, too, would
+    have every task remember all it reads, and sales are rarely repeated. Copies of a row meet in one task, which keeps one of them.
     """
     columns = columns or df.columns
-    return df.select(*columns).repartition(*columns).distinct()
+    return _gathered(df.select(*columns), columns, df.count() if rows is None else rows).distinct()
 
 
 def new_rows(df: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
@@ -30,7 +39,7 @@ def new_rows(df: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
         shared = F.broadcast(shared)
     known = stored.select(*columns, code).join(shared, "_code", "left_semi")
     both = df.select(*columns, F.lit(False).alias("_stored")).unionByName(known.select(*columns, F.lit(True).alias("_stored")))
-    return both.repartition(*columns).groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).select(*columns)
+    return _gathered(both, columns, df.count()).groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).select(*columns)
 
 
 def repeated_rows(df: DataFrame, columns: list[str], distinct_of: str | None = None,

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs import incremental, star
 from starloom.jobs.common import current_batch
+from starloom.operators import dedup
 from starloom.operators.dedup import dedup_rows
 from starloom.plans.dimensions import stacked_members
 from starloom.schema import BRANCH
@@ -39,6 +40,14 @@ def test_copies_are_removed_after_the_shuffle_only(spark, small):
     assert "FileScan" in before and "Aggregate" not in before
 
 
+def test_more_rows_are_deduplicated_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "_ROWS_A_TASK", 100)
+    rows = spark.range(2500).select((F.col("id") % 2400).alias("id"))
+    unique = dedup_rows(rows)
+    assert unique.count() == 2400 and "hashpartitioning(id" in _plan(unique) and ", 26), REPARTITION_BY_NUM" in _plan(unique)
+    assert "REPARTITION_BY_COL" in _plan(dedup_rows(rows.limit(300)))
+
+
 def test_members_are_reduced_without_sorting_all_sales(spark, small):
     sales = read_sales(spark, small).withColumn("model_name", F.col("Model_ID"))
     plan = _plan(stacked_members(sales))
