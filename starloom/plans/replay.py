@@ -83,7 +83,7 @@ def replay(source: DataFrame, control: DataFrame, wh=None, source_name: str = "c
     runs = run_table(spark, marks, final_hi)
     rows = assign_runs(source, runs)
     # Each run's silver batch: its distinct rows, with the derived columns.
-    silver = (dedup_rows(rows, ["run_no", "lo", *SALES_COLUMNS])
+    silver = (dedup_rows(rows, ["run_no", "lo", *SALES_COLUMNS], source.count())
               .withColumn("model_name", derive_prefix("Model_ID"))
               .withColumn("revenue_per_unit", derive_ratio("Revenue", "Units_Sold")))
     if wh is not None:
@@ -126,7 +126,7 @@ def _facts_per_run(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         lookup = dims[s.name].where(F.col(s.natural_key).isNotNull()).select(
             F.col(s.natural_key).alias("_nk"), F.col(s.surrogate_key))
         out = out.join(lookup, out[s.natural_key] == lookup["_nk"], "left").drop("_nk")
-    return dedup_rows(out.select(*cols), cols)
+    return dedup_rows(out.select(*cols), cols, silver.count())
 
 
 def _store(wh, silver, fact, marks, final_hi, source_name) -> None:
