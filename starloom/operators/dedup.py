@@ -30,15 +30,22 @@ def dedup_rows(df: DataFrame, columns: list[str] | None = None, rows: int | None
 def new_rows(df: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
     """Each distinct row of ``df`` that ``stored`` doesn't hold; NULLs count as equal.
 
-    Hashes are compared first. Only stored rows whose hash ``df`` has, too, are then compared in full, so
-    a long history isn't shuffled for each batch that is added to it.
+    Hashes are compared first. A row whose hash occurs once is new and stays in its task. Only the others,
+    and the stored rows with the same hashes, are shuffled and compared in full. With too many of them for
+    the executors to know, all of ``df`` is, but still no stored row with another hash.
     """
     code = F.xxhash64(*columns).alias("_code")
-    shared = df.select(code).join(stored.select(code), "_code", "left_semi").distinct().checkpoint()
-    if shared.count() <= _FEW_CODES:
+    codes = df.select(code, F.lit(1).alias("_own")).unionByName(stored.select(code, F.lit(0).alias("_own")))
+    shared = codes.groupBy("_code").agg(F.sum("_own").alias("_own"), F.count(F.lit(1)).alias("_n")).where("_own > 0 and _n > 1").checkpoint()
+    found, rows = shared.agg(F.count(F.lit(1)), F.coalesce(F.sum("_own"), F.lit(0))).first()
+    if found <= _FEW_CODES:
         shared = F.broadcast(shared)
-    known = stored.select(*columns, code).join(shared, "_code", "left_semi")
-    both = df.select(*columns, F.lit(False).alias("_stored")).unionByName(known.select(*columns, F.lit(True).alias("_stored")))
+    known = stored.select(*columns, code).join(shared, "_code", "left_semi").select(*columns)
+    if found <= _FEW_CODES:
+        coded = df.select(*columns, code)
+        alone = coded.join(shared, "_code", "left_anti").select(*columns)
+        return alone.unionByName(dedup_rows(coded.join(shared, "_code", "left_semi"), columns, rows).subtract(known))
+    both = df.select(*columns, F.lit(False).alias("_stored")).unionByName(known.withColumn("_stored", F.lit(True)))
     return _gathered(both, columns, df.count()).groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).select(*columns)
 
 

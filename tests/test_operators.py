@@ -166,3 +166,12 @@ def test_new_rows_shuffle_only_stored_rows_that_may_be_equal(spark, monkeypatch,
     # The history is filtered by hash before it meets the new rows.
     stored_side = got._jdf.queryExecution().optimizedPlan().toString().split("Union")[1]
     assert "LeftSemi" in stored_side
+
+
+def test_new_rows_that_occur_once_are_not_shuffled(spark):
+    from starloom.operators.dedup import new_rows
+
+    rows = spark.range(0, 300, 1, 3).withColumn("place", F.spark_partition_id())
+    got = new_rows(rows, rows.where("id < 50"), ["id", "place"]).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(r["id"] for r in got) == list(range(50, 300))
+    assert all(r["place"] == r["now"] for r in got)
