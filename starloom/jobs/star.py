@@ -14,7 +14,7 @@ from starloom.operators.star import attach_natural_keys, describe_fact
 from starloom.plans import marks
 from starloom.plans.fact import fact_grain, resolve_fact, unresolved_keys
 from starloom.plans.refresh import (
-    StopRun, initial_load, read_fact, refresh_star, seed_state, upsert_dims,
+    StopRun, initial_load, read_fact, read_silver, refresh_star, seed_state, store_fact, upsert_dims,
 )
 from starloom.plans.refresh import backfill_star as backfill
 from starloom.plans.replay import replay
@@ -155,8 +155,13 @@ def fact_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_grain_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """The fact that merge loads keep summed to its keys, beside the sums of a rebuilt fact."""
-    merged = read_fact(two_runs(spark, folder, "merge", "grain_merge")[0]).select(*FACT_KEYS, "Revenue", "Units_Sold", "revenue_per_unit")
-    rebuilt = fact_grain(read_fact(two_runs(spark, folder, "rebuild", "grain_rebuild")[0])).select(
+    wh, _, second = two_runs(spark, folder, "merge", "grain_merge")
+    merged = read_fact(wh).select(*FACT_KEYS, "Revenue", "Units_Sold", "revenue_per_unit")
+    # Silver and the dimensions don't depend on the fact's mode, so the fact is rebuilt from those of the merge loads.
+    rebuilt_wh = fresh_warehouse(spark, "grain_rebuild")
+    rebuilt_wh.ensure_layers()
+    store_fact(rebuilt_wh, resolve_fact(read_silver(wh), second.dims), "rebuild")
+    rebuilt = fact_grain(read_fact(rebuilt_wh)).select(
         *FACT_KEYS, F.col("Revenue").alias("rebuilt_revenue"), F.col("Units_Sold").alias("rebuilt_units"))
     # Both sides have each combination once, NULLs included, so a grouped union pairs them.
     both = merged.unionByName(rebuilt, allowMissingColumns=True)
