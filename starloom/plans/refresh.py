@@ -175,7 +175,8 @@ def backfill_star(source: DataFrame, wh: Warehouse, source_name: str = "car_sale
     They form one silver batch of their own, which grows from backfill to backfill. Members get their names
     by date, so a late sale restores no old name. The mark stays, and a repeated backfill changes nothing.
     """
-    late = late_sales(source, read_marks(wh), source_name).select(*SALES_COLUMNS)
+    # Found once and kept for the load, as finding them reads the whole source.
+    late = late_sales(source, read_marks(wh), source_name).select(*SALES_COLUMNS).checkpoint()
     if late.isEmpty():
         return RunResult(None, None, None, source.sparkSession.createDataFrame([], FACT_SCHEMA), dims=read_dims(wh))
     return add_sales(wh, late, LATE_BATCH, fact_mode, late=True)

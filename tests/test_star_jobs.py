@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from starloom.jobs import star
+from starloom.plans import refresh
 from starloom.schema import CONTROL_SCHEMA, SOURCE_SCHEMA
 
 EARLY, LATER = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
@@ -34,3 +35,14 @@ def test_both_fact_modes_are_compared_on_one_load_of_the_source(spark, folder, m
         (1, 1): (30, 3, 10.0, 30, 3), (2, None): (5, None, None, 5, None), (3, 1): (30, 3, 10.0, 30, 3),
         (3, 2): (None, 0, None, None, 0), (3, None): (4, 2, 2.0, 4, 2)}
     assert len(got) == 5 and len(loads) == 1
+
+
+def test_backfill_finds_its_late_sales_once(spark, folder, monkeypatch):
+    carried, add = [], refresh.add_sales
+    monkeypatch.setattr(refresh, "add_sales", lambda wh, sales, *args, **kw: carried.append(sales) or add(wh, sales, *args, **kw))
+    cube = {tuple(r[:6]): tuple(r[6:]) for r in star.maintain_sales_cube(spark, folder).collect()}
+    # The second load gives branch B1 its new name; the late sale of B3 comes with the backfill.
+    assert {k[3]: v for k, v in cube.items() if k[:3] == (True, False, False) and k[3]} == {"Harbour": (60, 6, 3), "West": (8, 1, 1)}
+    assert cube[False, False, False, None, None, None] == (77, 9, 7)
+    assert len(carried) == 2 and carried[-1].count() == 1
+    assert not carried[-1].inputFiles()
